@@ -30,3 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty location for one output of one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/screenwise/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (reliable checkpoint).
+
+    Used where an intermediate result feeds several passes (bucket bounds,
+    totals, the final window): later passes read the checkpoint files in the
+    shared folder instead of recomputing the upstream plan, and survive the
+    loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

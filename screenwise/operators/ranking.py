@@ -17,6 +17,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenwise.context import materialize
 from screenwise.operators.joins import broadcast_if_small
 
 DEFAULT_BUCKETS = 64
@@ -55,6 +56,7 @@ def running_totals(
     order total). Adds one ``<prefix><value>`` column per value column.
     """
     group_cols = list(group_cols)
+    df = materialize(df)
     bounds = _bounds(df, order_col, buckets)
     with_b = df.withColumn("_bucket", _bucket_column(order_col, bounds, descending))
     totals = with_b.groupBy(*group_cols, "_bucket").agg(
@@ -66,7 +68,7 @@ def running_totals(
         "_bucket",
         *[F.coalesce(F.sum(f"_t_{v}").over(w_off), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
     )
-    joined = with_b.join(broadcast_if_small(offsets), on=[*group_cols, "_bucket"], how="inner")
+    joined = with_b.join(broadcast_if_small(materialize(offsets)), on=[*group_cols, "_bucket"], how="inner")
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     w = (
         Window.partitionBy(*group_cols, "_bucket")
