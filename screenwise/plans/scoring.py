@@ -70,8 +70,20 @@ def band_summary_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
     return band_summary(_banded(spark, base_dir), ["county", "band"]).select("county", "band", "tests", "positives", "pos_rate")
 
 
+def scored_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored clean records, written once to the shared folder and read back.
+
+    Jobs that filter on the score read this table: a filter written against
+    the scoring projection would be pushed below it and repeat the whole
+    ensemble expression inside the predicate.
+    """
+    out = run_folder(spark, "scored_records")
+    scored(spark, base_dir).select(*SCORED_COLUMNS).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def omission_rate(spark: SparkSession, base_dir: str, threshold: float = OMISSION_THRESHOLD) -> DataFrame:
-    below = scored(spark, base_dir).filter(F.col("score") < F.lit(threshold))
+    below = scored_table(spark, base_dir).filter(F.col("score") < F.lit(threshold))
     groups = F.array(
         F.when(F.col("age") > 15, F.lit("age:adult")).when(F.col("age") <= 15, F.lit("age:child")),
         F.concat(F.lit("gender:"), F.coalesce(F.col("gender"), F.lit(""))),
@@ -83,7 +95,7 @@ def omission_rate(spark: SparkSession, base_dir: str, threshold: float = OMISSIO
 
 
 def missed_positives(spark: SparkSession, base_dir: str, threshold: float = OMISSION_THRESHOLD) -> DataFrame:
-    s = scored(spark, base_dir)
+    s = scored_table(spark, base_dir)
     return s.filter((F.col("label") == 1) & (F.col("score") < F.lit(threshold))).select(
         "record_id", "facility_name", "age", "gender", "score"
     )
