@@ -176,7 +176,14 @@ def _long(sums: DataFrame, model: TreeEnsemble, key: str, name: str, bias_value:
     )
 
 
+def require_regular(model: TreeEnsemble) -> None:
+    """Exact contributions need every split to test one listed feature."""
+    if model.irregular:
+        raise ValueError("the ensemble cannot be explained: " + "; ".join(model.irregular[:5]))
+
+
 def shap_wide(records: DataFrame, model: TreeEnsemble, key: str = "record_id", keep_inputs: bool = False) -> DataFrame:
+    require_regular(model)
     n = len(model.features)
     per_tree = _per_tree_table(records, model, "signature", key, keep_inputs)
     distinct = per_tree.select("tree_idx", "code").distinct()
@@ -201,6 +208,7 @@ def shap_values(records: DataFrame, model: TreeEnsemble, key: str = "record_id")
 
 
 def path_contribution_table(model: TreeEnsemble) -> list[tuple[int, int, list[float]]]:
+    require_regular(model)
     """For every node as a possible end of a decision path: the credited changes per feature."""
     n = len(model.features)
     rows = []

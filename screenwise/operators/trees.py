@@ -68,20 +68,22 @@ class TreeEnsemble:
         for n in nodes:
             if n.op not in SUPPORTED_OPS:
                 raise ValueError(f"unsupported predicate {n.op!r} at node {n.node_id}")
-            if n.op != "true" and (n.feature is None or n.value is None):
-                raise ValueError(f"node {n.node_id} compares without a feature or value")
             if n.parent_id is None:
                 roots.append(n)
-            else:
+            elif n.parent_id in by_id:
                 by_id[n.parent_id].children.append(n)
+        # Irregularities that scoring tolerates but exact explanations cannot:
+        # a comparison without a feature or value, or with a feature the model
+        # does not list, reads a missing input and is never entered.
+        self.irregular: list[str] = []
         for n in nodes:
             n.children.sort(key=lambda c: (c.position, c.node_id))
             tested = {c.feature for c in n.children if c.op != "true"}
             if len(tested) > 1:
-                raise ValueError(f"children of node {n.node_id} test several features: {sorted(tested)}")
+                self.irregular.append(f"children of node {n.node_id} test several features")
             for c in n.children:
-                if c.op != "true" and c.feature not in self.feature_index:
-                    raise ValueError(f"node {c.node_id} tests unknown feature {c.feature!r}")
+                if c.op != "true" and not self.compares_known_input(c):
+                    self.irregular.append(f"node {c.node_id} compares a missing input")
         self.roots = sorted(roots, key=lambda r: r.tree)
         self.nodes = by_id
 
@@ -133,7 +135,7 @@ class TreeEnsemble:
         for f in self.features:
             src = F.col(f.source_column)
             if f.level is None:
-                raw = src.cast("double")
+                raw = src.try_cast("double")
                 value = F.when(~F.isnan(raw), raw)
             else:
                 others = [lv for lv in levels[f.source_column] if lv != f.level]
@@ -149,9 +151,14 @@ class TreeEnsemble:
 
     # -- SQL generation --------------------------------------------------------
 
+    def compares_known_input(self, node: Node) -> bool:
+        return node.feature is not None and node.value is not None and node.feature in self.feature_index
+
     def _predicate(self, node: Node) -> str:
         if node.op == "true":
             return "TRUE"
+        if not self.compares_known_input(node):
+            return "FALSE"
         col = self.column_name(node.feature)
         op = "<" if node.op == "lessThan" else ">="
         return f"{col} {op} {_double(node.value)}"
