@@ -3,8 +3,8 @@
 Jobs write their tables (clean records, quarantines, logs, catalogs) under the
 shared folder the cluster names in ``spark.checkpoint.dir``. Each run writes
 into a fresh sub-folder, so nothing written earlier is ever overwritten or
-removed. A session without a checkpoint folder (a local test) gets one in a
-new temporary folder.
+removed. A local session without a checkpoint folder (a test) gets one in a
+new temporary folder; a cluster session must name a shared folder.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="screenwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
