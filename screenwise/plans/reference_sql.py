@@ -170,3 +170,74 @@ SELECT CAST(n.step AS INTEGER) AS step, n.rule,
        CAST((SELECT count(*) FROM steps s WHERE s.fail_step > n.step) AS BIGINT) AS remaining
 FROM names n
 """
+
+PARSE_RECORD_DATES_SQL = "WITH " + PARSED_RECORDS_CTE + """
+SELECT DISTINCT record_id, dob_d AS dob, test_d AS test_date, age, test_month, test_weekday FROM dated"""
+
+_FIXED_BAND = """CASE WHEN score >= 0.0289241020 THEN 'Highest' WHEN score >= 0.0106387809 THEN 'High'
+       WHEN score >= 0.002625179 THEN 'Medium' ELSE 'Low' END"""
+
+BAND_SUMMARY_BY_COUNTY_SQL = (
+    "WITH RECURSIVE " + SCORED_CTE + f""", banded AS (SELECT county, label, {_FIXED_BAND} AS band FROM scored)
+SELECT county, band, CAST(count(*) AS BIGINT) AS tests, CAST(sum(label) AS BIGINT) AS positives,
+       sum(label) / count(*) AS pos_rate FROM banded GROUP BY county, band"""
+)
+
+OMISSION_RATE_SQL = (
+    "WITH RECURSIVE " + SCORED_CTE + """, below AS (SELECT * FROM scored WHERE score < 0.010737761),
+groups AS (
+  SELECT CASE WHEN age > 15 THEN 'age:adult' WHEN age <= 15 THEN 'age:child' END AS group_name, label FROM below
+  UNION ALL SELECT 'gender:' || coalesce(gender, '') AS group_name, label FROM below
+)
+SELECT group_name, CAST(count(*) AS BIGINT) AS below, CAST(sum(label) AS BIGINT) AS missed,
+       sum(label) / count(*) AS omission_rate FROM groups WHERE group_name IS NOT NULL GROUP BY group_name"""
+)
+
+MONITOR_QUARTER_SQL = (
+    "WITH RECURSIVE "
+    + SCORED_CTE.replace("test_d < DATE '2023-07-01'", "test_d < DATE '2023-04-01' AND test_d >= DATE '2023-01-01'")
+    + f""", banded AS (SELECT label, {_FIXED_BAND} AS band FROM scored
+  WHERE facility_name IN (SELECT facility_name FROM facility_geocodes))
+SELECT band, CAST(count(*) AS BIGINT) AS tests, CAST(sum(label) AS BIGINT) AS positives,
+       CAST(count(*) - sum(label) AS BIGINT) AS negatives, sum(label) / count(*) AS pos_rate
+FROM banded GROUP BY band"""
+)
+
+POSITIVITY_BY_FACILITY_SQL = "WITH " + CLEAN_CTE + """
+SELECT facility_name, CAST(count(*) AS BIGINT) AS tests, CAST(count_if(result = 'Positive') AS BIGINT) AS positives,
+       count_if(result = 'Positive') / count(*) AS positivity FROM clean GROUP BY facility_name"""
+
+AGE_HISTOGRAM_SQL = "WITH " + CLEAN_CTE + """,
+binned AS (SELECT CAST(greatest(1, ceil(age / 5)) AS INTEGER) AS bin FROM clean WHERE age IS NOT NULL),
+bins AS (SELECT CAST(b AS INTEGER) AS bin FROM range(1, (SELECT max(bin) FROM binned) + 1) t(b))
+SELECT bins.bin, CAST(5 * (bins.bin - 1) AS INTEGER) AS lower, CAST(5 * bins.bin AS INTEGER) AS upper,
+       CAST(count(binned.bin) AS BIGINT) AS records
+FROM bins LEFT JOIN binned ON binned.bin = bins.bin GROUP BY bins.bin"""
+
+
+
+def _long_union(columns: list[str], value: str, cast: str) -> str:
+    """One branch per column: (column_name, value) rows of ``clean``, nulls kept."""
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS {cast}) AS {value} FROM clean" for c in columns
+    )
+
+
+COLUMN_MOMENTS_SQL = "WITH " + CLEAN_CTE + """,
+long AS (""" + _long_union(["age", "months_since_test", "test_month", "test_weekday"], "v", "DOUBLE") + """)
+SELECT column_name, CAST(count(v) AS BIGINT) AS non_null, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN var_samp(v) END AS variance FROM long GROUP BY column_name"""
+
+VALUE_FREQUENCIES_SQL = "WITH " + CLEAN_CTE + """,
+long AS (""" + _long_union(["result", "gender", "disabled", "marital_status", "key_population", "ever_tested",
+                            "tested_as", "tb_screening", "entry_point", "strategy", "self_tested", "county"],
+                           "value", "VARCHAR") + """)
+SELECT column_name, value, CAST(count(*) AS BIGINT) AS records FROM long GROUP BY column_name, value"""
+
+MISSINGNESS_SQL = "WITH " + CLEAN_CTE + """,
+long AS (""" + _long_union(["record_id", "result", "gender", "ever_tested", "months_since_test", "key_population",
+                            "marital_status", "disabled", "tested_as", "entry_point", "strategy", "tb_screening",
+                            "self_tested", "age", "test_month", "test_weekday", "county", "site_code",
+                            "facility_name"], "v", "VARCHAR") + """)
+SELECT column_name, CAST(count_if(v IS NULL) AS BIGINT) AS missing, count_if(v IS NULL) > 0 AS has_missing
+FROM long GROUP BY column_name"""
