@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise import profiles as P
+from screenwise.context import materialize
 from screenwise.operators.clean import DEFAULT_AS_OF, clean_records
 from screenwise.operators.features import stratified_split
 from screenwise.operators.trees import TreeEnsemble
@@ -42,7 +43,10 @@ def scored(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> Da
 
 
 def split(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return stratified_split(clean(spark, base_dir, as_of))
+    """Clean records with their split. The split reads the records several times
+    (bucket bounds, class counts, ranks), so the records are cleaned once and
+    the result is checkpointed."""
+    return materialize(stratified_split(materialize(clean(spark, base_dir, as_of))))
 
 
 def scored_split(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
