@@ -133,6 +133,12 @@ def track_test_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def ensure_prediction_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log the submitted requests, then create or extend the log's schema in place
+    and describe it. Existing rows are kept; a second run changes nothing."""
+    return describe_ensured_log(spark, run_prediction_log(spark, base_dir))
+
+
 def describe_ensured_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Create or extend the log at ``log_path`` and describe its resulting schema."""
     plog.ensure_log(spark, log_path)
