@@ -22,8 +22,11 @@ PLACE_SOURCES = {"facility_name", "county"}
 
 
 def lumped(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Clean records with rare key-population and entry-point levels lumped."""
-    return FT.lump_rare(clean(spark, base_dir, as_of), FT.LUMPING)
+    """Clean records with rare key-population and entry-point levels lumped.
+
+    Lumping counts levels per column before rewriting them, so the records are
+    cleaned once and checkpointed rather than cleaned for every pass."""
+    return FT.lump_rare(materialize(clean(spark, base_dir, as_of)), FT.LUMPING)
 
 
 def lump_rare_levels(spark: SparkSession, base_dir: str) -> DataFrame:
