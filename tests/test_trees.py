@@ -31,7 +31,7 @@ def _model() -> TreeEnsemble:
 
 
 def _walk(row: dict) -> float:
-    """Reference walk: enter the first child whose predicate holds; stop when none does."""
+    """Plain walk: enter the first child whose predicate holds; stop when none does."""
     x = {
         "age": row["age"],
         "gender=Female": None if row["gender"] not in ("Female", "Male") else float(row["gender"] == "Female"),
