@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.context import materialize
 from screenwise.operators.joins import broadcast_if_small
 from screenwise.operators.trees import Node, TreeEnsemble, _preorder
 
@@ -185,7 +186,9 @@ def require_regular(model: TreeEnsemble) -> None:
 def shap_wide(records: DataFrame, model: TreeEnsemble, key: str = "record_id", keep_inputs: bool = False) -> DataFrame:
     require_regular(model)
     n = len(model.features)
-    per_tree = _per_tree_table(records, model, "signature", key, keep_inputs)
+    # The path signatures feed both the distinct-path table and the join back;
+    # they are computed once and checkpointed.
+    per_tree = materialize(_per_tree_table(records, model, "signature", key, keep_inputs))
     distinct = per_tree.select("tree_idx", "code").distinct()
     roots = model.roots
     index = model.feature_index
@@ -208,15 +211,22 @@ def shap_values(records: DataFrame, model: TreeEnsemble, key: str = "record_id")
 
 
 def path_contribution_table(model: TreeEnsemble) -> list[tuple[int, int, list[float]]]:
-    require_regular(model)
     """For every node as a possible end of a decision path: the credited changes per feature."""
+    require_regular(model)
     n = len(model.features)
     rows = []
     for t, root in enumerate(model.roots):
         def walk(node: Node, acc: np.ndarray):
-            rows.append((t, node.node_id, acc.tolist()))
             e_node = expected_value(node)
             f = node.split_feature
+            end = acc
+            if node.children and f is not None:
+                # A walk that stops here (no child's predicate holds because
+                # the tested input is missing) outputs this node's score, not
+                # its expected value: the difference goes to that input.
+                end = acc.copy()
+                end[model.feature_index[f]] += node.score - e_node
+            rows.append((t, node.node_id, end.tolist()))
             for c in node.children:
                 nxt = acc.copy()
                 tested = c.feature if c.op != "true" else f
