@@ -20,8 +20,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Add every text's token ids, and check that they decode to the same text."""
-    model = jobs.tokenizer_model(spark)
+    """Add every text's token ids, packed for training loaders."""
+    model = jobs.tokenizer_model()
     return byte_bpe.encode(docs, model)
 
 

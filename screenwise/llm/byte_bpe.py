@@ -32,10 +32,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED = 400_000
 
 
-def read_ranks(spark, path: str) -> dict[bytes, int]:
-    """Token bytes and ranks of a ``.tiktoken`` file, from any file system Spark can read."""
-    lines = (row.value.split() for row in spark.read.text(path).collect() if row.value)
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and ranks of a ``.tiktoken`` file on the machine that starts the job."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
 def byte_characters() -> str:

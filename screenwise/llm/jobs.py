@@ -24,15 +24,15 @@ def mix_corpus_sources(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
-def tokenizer_model(spark: SparkSession, folder: str | None = None) -> bytes:
+def tokenizer_model(folder: str | None = None) -> bytes:
     """The byte-level BPE vocabulary of ``folder`` (default: the folder that TOKENIZER_DIR names)."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    return byte_bpe.sentencepiece_model(byte_bpe.read_ranks(spark, f"file://{os.path.abspath(folder)}/byte_bpe_50k.tiktoken"))
+    return byte_bpe.sentencepiece_model(byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
 
 
 def encode_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes they decode to."""
-    model = tokenizer_model(spark)
+    model = tokenizer_model()
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     ids = byte_bpe.encode(docs, model).drop("text")
     return byte_bpe.decode(ids, model).select(
