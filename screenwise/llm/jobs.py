@@ -11,13 +11,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.llm import byte_bpe, mixing
+from screenwise.llm import byte_bpe, mixing, ngram_join, secret_scan
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def scan_corpus_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts per known format, a digest of their spans, and all spans."""
+    found = secret_scan.find_secrets(table(spark, base_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(secret_scan.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(base), 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def link_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and how many documents it links to."""
+    return ngram_join.join_similar(table(spark, base_dir, "documents"))
+
+
 def mix_corpus_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted, and its source's target."""
     return mixing.plan_mix(table(spark, base_dir, "documents")).select(

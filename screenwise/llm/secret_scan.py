@@ -38,7 +38,8 @@ SYMBOLS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 EQUAL_PAIRS, CLASS_STEPS, CORRELATION = 0.06, 0.15, 0.4
 #: Shortest string of each length class.
 LENGTHS = (20, 28, 40, 64)
-BINS = 10
+#: Scores are counted in tenths, up to a top one that ordinary text never reaches.
+BINS, TOP_SCORE = 10, 30
 
 
 def match_spans(text: Column, pattern: str, least_value: int = 0) -> Column:
@@ -91,17 +92,16 @@ def randomness(string: Column) -> Column:
     return F.element_at(F.transform(given, score), 1)
 
 
-def _length_class(string: Column) -> Column:
+def length_class(string: Column) -> Column:
     return F.size(F.filter(F.array(*[F.lit(n) for n in LENGTHS]), lambda n: n <= F.length(string)))
 
 
 def discovery_limits(docs: DataFrame, text_col: str = "text", rate: float = 0.01) -> dict[int, float]:
     """Lowest score that counts as random in each length class, at this rate of false discoveries."""
     found = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0))).alias("s"))
-    bins = found.groupBy(_length_class(F.col("s")).alias("length"), F.floor(randomness(F.col("s")) * BINS).alias("bin")).count()
+    score = F.least(F.floor(randomness(F.col("s")) * BINS), F.lit(TOP_SCORE * BINS))
     per_class: dict[int, dict[int, int]] = {}
-    for row in bins.filter(f"bin < {100 * BINS}").collect() + bins.filter(f"bin >= {100 * BINS}").groupBy("length").agg(
-            F.lit(100 * BINS).alias("bin"), F.sum("count").alias("count")).collect():
+    for row in found.groupBy(length_class(F.col("s")).alias("length"), score.alias("bin")).count().collect():
         per_class.setdefault(row["length"], {})[row["bin"]] = row["count"]
     limits = {}
     for length, counts in per_class.items():
@@ -126,9 +126,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "spans", r
     with_base = docs.withColumn(into, F.array_sort(base))
     if not limits:
         return with_base
-    limit = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), _length_class(F.col("s")))
-    enough = lambda s: randomness(s["match"]) >= F.coalesce(
-        F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), _length_class(s["match"])), F.lit(math.inf))
+    per_class = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    enough = lambda s: randomness(s["match"]) >= F.coalesce(F.element_at(per_class, length_class(s["match"])), F.lit(math.inf))
     known = F.col(f"`{into}`")
     free = lambda s: ~F.exists(known, lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
     random = F.filter(match_spans(text, CANDIDATE), lambda s: free(s) & enough(s))

@@ -71,9 +71,9 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     n = len(values)
     if len(_powers) <= n:
         size = max(n + 1, 1 << 21)
-        _powers = np.cumprod(np.concatenate([[1], np.full(size, _BASE, np.uint64)]).astype(np.uint64), dtype=np.uint64)
-        inverse = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-        _inverses = np.cumprod(np.concatenate([np.ones(1, np.uint64), inverse]), dtype=np.uint64)
+        one = np.ones(1, np.uint64)
+        _powers = np.cumprod(np.concatenate([one, np.full(size, _BASE, np.uint64)]), dtype=np.uint64)
+        _inverses = np.cumprod(np.concatenate([one, np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)]), dtype=np.uint64)
     prefix = np.zeros(n + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _powers[:n], out=prefix[1:])
     return mixed((prefix[ends] - prefix[starts]) * _inverses[starts])
