@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.llm import byte_bpe, mixing, ngram_join, secret_scan
+from screenwise.llm import byte_bpe, language_id, mixing, ngram_join, secret_scan, toxicity
+from screenwise.operators.joins import broadcast_if_small
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -33,6 +34,29 @@ def link_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return ngram_join.join_similar(table(spark, base_dir, "documents"))
 
 
+def fold(folds: int) -> Column:
+    """A document's fold from 0 to ``folds - 1``, by its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents outside fold 1 of 3."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = table(spark, base_dir, "labels").select("doc_id", "toxic").filter(fold(3) != 1)
+    model = toxicity.fit(docs.join(broadcast_if_small(labels), "doc_id"))
+    held_out = docs.withColumn("held_out", F.coalesce(fold(3) == 1, F.lit(False)))
+    return toxicity.score(held_out, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside fold 1 of 3."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    models, limits = language_id.fit(docs.filter(fold(3) != 1))
+    held_out = docs.select("doc_id", "text", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"))
+    return language_id.identify(held_out, models, limits).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
 def mix_corpus_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted, and its source's target."""
     return mixing.plan_mix(table(spark, base_dir, "documents")).select(
