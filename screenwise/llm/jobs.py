@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.llm import byte_bpe, language_id, mixing, ngram_join, secret_scan, toxicity
+from screenwise.llm import byte_bpe, language_id, markov_lm, mixing, ngram_join, secret_scan, toxicity
 from screenwise.operators.joins import broadcast_if_small
 
 
@@ -57,6 +57,15 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return language_id.identify(held_out, models, limits).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def score_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from the documents outside fold 0 of 10."""
+    held_out = F.coalesce(fold(10) == 0, F.lit(False))
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = markov_lm.fit(docs.filter("not held_out"))
+    return markov_lm.score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def mix_corpus_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted, and its source's target."""
     return mixing.plan_mix(table(spark, base_dir, "documents")).select(
