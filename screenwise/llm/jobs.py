@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.llm import byte_bpe, language_id, markov_lm, mixing, ngram_join, secret_scan, toxicity
+from screenwise.llm import (
+    byte_bpe, language_id, markov_lm, mixing, ngram_join, partition_search, quantized_dedup, secret_scan, toxicity)
 from screenwise.operators.joins import broadcast_if_small
 
 
@@ -66,6 +67,16 @@ def score_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors of equal label that nearly coincide: links per vector and the group it belongs to."""
+    return quantized_dedup.link_vectors(table(spark, base_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    return partition_search.search(table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def mix_corpus_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted, and its source's target."""
     return mixing.plan_mix(table(spark, base_dir, "documents")).select(
