@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.llm import (
-    byte_bpe, language_id, markov_lm, mixing, ngram_join, partition_search, quantized_dedup, secret_scan, toxicity)
+    byte_bpe, language_id, markov_lm, mixing, ngram_join, page_wrappers, partition_search, quantized_dedup, secret_scan,
+    toxicity)
 from screenwise.operators.joins import broadcast_if_small
 
 
@@ -20,6 +21,12 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, and its length in code points."""
+    pages = table(spark, base_dir, "pages").select("page_id", "url", "html")
+    return page_wrappers.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def scan_corpus_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts per known format, a digest of their spans, and all spans."""
     found = secret_scan.find_secrets(table(spark, base_dir, "documents").select("doc_id", "text"))
