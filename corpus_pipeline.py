@@ -9,9 +9,30 @@ stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenwise.context import run_folder
-from screenwise.llm import byte_bpe, jobs, mixing
+from screenwise.llm import byte_bpe, jobs, language_id, mixing, ngram_join, secret_scan
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop documents that read like none of the languages the corpus is labelled with."""
+    judged = language_id.identify(docs, *language_id.fit(docs), into=("_lang", "_score", "_excess", "_rejected"))
+    return judged.filter("not _rejected").select(docs.columns)
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of near copies."""
+    return ngram_join.keep_first(docs)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Replace every secret by a mark; no document goes."""
+    found = secret_scan.find_secrets(docs, into="_secrets")
+    text = secret_scan.redact(F.col("text"), F.col("_secrets"))
+    changed = F.size("_secrets") > 0
+    return found.withColumns({"text": text, "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(F.col("n_chars"))}).select(
+        docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -26,6 +47,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 STAGES = [
+    ("language", keep_known_languages),
+    ("near copies", keep_one_copy),
+    ("secrets", redact_secrets),
     ("mix sources", mix_to_weights),
     ("byte BPE", encode_texts),
 ]

@@ -174,3 +174,19 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return signed.select("id", "class").join(broadcast_if_small(materialize(known)), "class", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("copy_of", "id").alias("copy_of"))
+
+
+def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
+    """The rows of ``docs`` without near copies: of every group, the row with the smallest id stays.
+
+    Rows without an id stay. Of rows that repeat an id, one stays.
+    """
+    linked = materialize(join_similar(docs, id_col, text_col, **rules).select(id_col, "class_id"))
+    gone = linked.filter(F.col(id_col) != F.col("class_id")).select(id_col)
+    kept = docs.join(broadcast_if_small(gone), id_col, "left_anti").select(docs.columns)
+    repeated = materialize(linked.filter(F.col(id_col) == F.col("class_id")).groupBy(id_col).count().filter("count > 1").select(id_col))
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
