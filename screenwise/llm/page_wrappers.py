@@ -235,13 +235,14 @@ def main_text(page: str, main: str | None) -> str:
     within = lambda path, element: element == "" or path == element or path.startswith(element + "/")
     if main is None or not any(within(path, main) for path, _, _ in found):
         main = Wrapper.of_page(page).main_element()
-    marked = main.rpartition("/")[2][:1] == "+"
+    element = main.rpartition("/")[2]
+    marked, framed = element[:1] == "+", element in ("", "html", "body")
     out = []
     for path, text, links in found:
         if not within(path, main):
             continue
         inside = path[len(main):].strip("/").split("/")
-        aside = any(n[:1] == "-" or n[:1] == "^" and not marked for n in inside)
+        aside = any(n[:1] == "-" or n[:1] == "^" and framed for n in inside)
         if not aside and (marked or not links):
             out.append(text)
     return "\n\n".join(out)
