@@ -10,7 +10,7 @@ that training loaders map from disk.
 
 Defined cases: a null text is an empty one and gives no ids; special-token
 strings in a text are ordinary text; repeated rows are encoded alike; other
-columns of the table pass through, and ``into`` names the new ones.
+columns pass through, but for those that ``into`` names, which are replaced.
 """
 
 from __future__ import annotations
@@ -112,6 +112,7 @@ class Codec:
 
 def _mapped(df: DataFrame, model: bytes, column: str, new: list[T.StructField], work) -> DataFrame:
     """Append columns that ``work(codec, slice)`` makes; each worker builds its codec once."""
+    df = df.drop(*[f.name for f in new])
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ back to calibrate the rejection.
 Defined cases: null texts and texts without a letter are ``und`` with score 0
 and rejected, as is everything when there are no labelled rows; rows without a
 label or text teach nothing; repeated rows are judged alike; other columns
-pass through.
+pass through, but for those that ``into`` names, which are replaced.
 """
 
 from __future__ import annotations
@@ -161,6 +161,7 @@ def identify(docs: DataFrame, models: dict[str, bytes], limits: dict[str, float]
              into: tuple[str, str, str, str] = ("lang_pred", "score", "excess", "rejected")) -> DataFrame:
     """Append the language, its score from 0 to 1, the cross-entropy as a share of the language's limit, and
     whether that rejects the text."""
+    docs = docs.drop(*into)
     shared = docs.sparkSession.sparkContext.broadcast(sorted(models.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ rarer ones are looked up by a join.
 Words are separated by white space, with A-Z in lower case. Defined cases: null
 and empty texts consist of the end only; with no training text, each token has
 the probability of an unseen word in an empty corpus; repeated rows score
-alike; other columns pass through.
+alike; other columns pass through, but for those named like the results, which are replaced.
 """
 
 from __future__ import annotations
@@ -235,7 +235,7 @@ RESULT = ("n_tokens", "n_known", "base_score", "score")
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """Replace the text by its number of tokens, of known ones, and its log10 probability under the word counts
     alone (``base_score``) and under the model (``score``)."""
-    v = model.vocabulary
+    docs, v = docs.drop(*RESULT), model.vocabulary
     counts, unseen = v.counts, float(np.log10(SMOOTHING / v.mass))
     chain, own, head, head_counts, complete, mass = model.chain, v.own_symbol, v.head, v.head_counts, v.complete, v.mass
     within = np.concatenate([np.zeros(len(own)), -np.log10((v.shape_counts + SMOOTHING * (v.shape_words + 1)) / mass), [0.0]])

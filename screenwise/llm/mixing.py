@@ -56,13 +56,14 @@ def source_rates(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), limit:
                           (F.pmod(F.row_number().over(order) - 1, F.lit(len(weights))) + 1).cast("int"))
     most = F.col("source_size") * F.lit(float(limit))
     sources = sources.withColumn("weight", weight).withColumn("fills_at", most / F.col("weight"))
-    # Sources reach their limit in the order of fills_at. The first one that stays below it fixes the common level.
+    # Sources reach their limit in the order of fills_at. The first one that stays below it fixes the common level;
+    # the levels after it, which take even more sources for full, are lower.
     filled = Window.orderBy("fills_at", *KEY).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
     left = F.sum("source_size").over(whole) - F.coalesce(F.sum(most).over(filled), F.lit(0.0))
     level = left / (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(filled), F.lit(0.0)))
     sources = sources.withColumn("level", level)
-    common = F.min(F.when(F.col("level") <= F.col("fills_at"), F.struct("fills_at", "level"))).over(whole)["level"]
+    common = F.max(F.when(F.col("level") <= F.col("fills_at"), F.col("level"))).over(whole)
     sources = sources.withColumn("target", F.least(most, F.col("weight") * common))
     sources = materialize(sources.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                                              .otherwise(0.0)).select(*KEY, "source_size", "target", "rate"))

@@ -16,7 +16,7 @@ by an empty line.
 Defined cases: null and empty pages have no text; pages without a host share
 one wrapper; a page that lacks its host's main element is read by a wrapper of
 its own; unclosed tags end with what surrounds them; repeated rows are read
-alike; other columns pass through.
+alike; other columns pass through, but for the page's markup and one that ``into`` names.
 """
 
 from __future__ import annotations
@@ -274,7 +274,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     """Append the main text of every page."""
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     mains = materialize(infer_wrappers(pages.select(host.alias("host"), F.col(html_col).alias("html"))).select("host", "main"))
-    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html_col]).alias("row")
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in (html_col, into)]).alias("row")
     read = salted_join(pages.select(host.alias("host"), F.col(html_col).alias("html"), row), mains, ["host"], how="left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ drawn by a hash of the text; scoring reads every whole text.
 Defined cases: null and empty texts get the score of a text without known
 features; rows without a label or text teach nothing; with no labelled rows or
 one class only, every text scores the share of toxic labels; repeated rows
-score alike; other columns pass through.
+score alike; other columns pass through, but for one named like the score, which is replaced.
 """
 
 from __future__ import annotations
@@ -168,6 +168,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", into: str = "score") -> DataFrame:
     """Append the score, from 0 to 1, of every whole text."""
+    docs = docs.drop(into)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
