@@ -128,11 +128,12 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
 
 @dataclass
 class Node:
-    """A block of the wrapper; ``text`` is a hash while all pages agree, and None for a slot."""
+    """A block of the wrapper: its share of the pages' texts in thousandths, added up over the pages, and ``text``, a
+    hash while all pages agree and None for a slot."""
 
     path: str
     pages: int
-    chars: int
+    share: int
     repeated: bool
     text: int | None
 
@@ -144,8 +145,10 @@ class Wrapper:
 
     @classmethod
     def of_page(cls, page: str) -> Wrapper:
-        return cls(1, folded([Node(path, 1, 0 if links else len(text), False, zlib.crc32(text.encode()))
-                              for path, text, links in blocks(page)]))
+        found = list(blocks(page))
+        total = max(1, sum(len(text) for _, text, links in found if not links))
+        return cls(1, folded([Node(path, 1, 0 if links else 1000 * len(text) // total, False, zlib.crc32(text.encode()))
+                              for path, text, links in found]))
 
     @classmethod
     def from_json(cls, stored: str) -> Wrapper:
@@ -153,7 +156,7 @@ class Wrapper:
         return cls(pages, [Node(*n) for n in nodes])
 
     def to_json(self) -> str:
-        return json.dumps([self.pages, [[n.path, n.pages, n.chars, n.repeated, n.text] for n in self.nodes]])
+        return json.dumps([self.pages, [[n.path, n.pages, n.share, n.repeated, n.text] for n in self.nodes]])
 
     def expression(self) -> str:
         """The wrapper as a regular expression over paths: ``#`` slots, ``?`` optional and ``+`` repeated blocks."""
@@ -192,9 +195,9 @@ class Wrapper:
             inside = next((k for k, n in enumerate(names) if n[:1] == "+"), len(names))
             if any(n[:1] == "^" for n in names[:inside]):
                 continue
-            total += node.chars
+            total += node.share
             for k in range(len(names) + 1):
-                held["/".join(names[:k])] += node.chars
+                held["/".join(names[:k])] += node.share
         for tag in ("+article", "+"):
             marked = {p: c for p, c in held.items() if p.rpartition("/")[2].startswith(tag) and c * 4 >= total}
             if marked:
@@ -209,7 +212,7 @@ class Wrapper:
 
 
 def joined(a: Node, b: Node) -> Node:
-    return Node(a.path, a.pages + b.pages, a.chars + b.chars, a.repeated or b.repeated, a.text if a.text == b.text else None)
+    return Node(a.path, a.pages + b.pages, a.share + b.share, a.repeated or b.repeated, a.text if a.text == b.text else None)
 
 
 def folded(nodes: list[Node]) -> list[Node]:
@@ -223,7 +226,7 @@ def folded(nodes: list[Node]) -> list[Node]:
                 del out[-period:]
                 for k, more in enumerate(again):
                     old = out[k - period]
-                    out[k - period] = Node(old.path, max(old.pages, more.pages), old.chars + more.chars, True,
+                    out[k - period] = Node(old.path, max(old.pages, more.pages), old.share + more.share, True,
                                            old.text if old.text == more.text else None)
         nodes = out
     return nodes

@@ -111,28 +111,31 @@ def choose_features(labelled: DataFrame, share: float, max_features: int, least_
     return np.sort(np.array([r[0] for r in rows.select("feature").collect()], np.int64).view(np.uint64))
 
 
-def fit_weights(rows: list, size: int, penalty: float, ridge: float = 1e-4, steps: int = 1000) -> tuple[np.ndarray, float]:
-    """Logistic regression by gradient steps with momentum; ``rows`` hold label, features and swapped features."""
+def fit_weights(rows: list, size: int, penalty: float, ridge: float = 1e-5, steps: int = 800) -> tuple[np.ndarray, float]:
+    """Logistic regression by Adam steps of shrinking size; ``rows`` hold label, features and swapped features.
+
+    Both classes weigh the same, so that one clear insult is enough though few texts are toxic.
+    """
     label = np.array([r["label"] for r in rows], float)
+    weigh = np.where(label > 0.5, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
     text = np.repeat(np.arange(len(rows)), [len(r["found"]) for r in rows])
     found = np.array([x for r in rows for x in r["found"]], np.int64)
     swapped = [(i, x, sign) for i, r in enumerate(rows) if r["swapped"] is not None
                for sign, xs in ((1.0, r["found"]), (-1.0, r["swapped"])) for x in xs]
     pair, other, sign = (np.array(c) for c in zip(*swapped)) if swapped else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     pairs = max(1, len(set(pair.tolist())))
-    scale = np.sqrt(np.bincount(found, minlength=size) / len(rows) + 1e-4)  # rare features take longer steps
-    weights, bias = np.zeros(size), float(np.log((label.mean() + 1e-6) / (1 - label.mean() + 1e-6)))
-    speed, bias_speed = np.zeros(size), 0.0
-    for _ in range(steps):
-        off = 1 / (1 + np.exp(-np.clip(bias + np.bincount(text, weights[found], len(rows)), -30, 30))) - label
-        slope = np.bincount(found, off[text], size) / len(rows) + ridge * scale * weights
+    weights = np.zeros(size + 1)  # the last one is the bias
+    mean, spread = np.zeros(size + 1), np.zeros(size + 1)
+    for step in range(1, steps + 1):
+        off = 1 / (1 + np.exp(-np.clip(weights[-1] + np.bincount(text, weights[found], len(rows)), -30, 30))) - label
+        off *= weigh
+        slope = np.append(np.bincount(found, off[text], size) / len(rows) + ridge * weights[:-1], off.mean())
         if len(pair):
             change = np.bincount(pair, sign * weights[other], len(rows))
-            slope += penalty * np.bincount(other, sign * change[pair], size) / pairs
-        speed = 0.9 * speed - 0.5 * slope / scale / (1 + penalty * bool(len(pair)))
-        bias_speed = 0.9 * bias_speed - 0.2 * off.mean()
-        weights, bias = weights + speed, bias + bias_speed
-    return weights, bias
+            slope[:-1] += penalty * np.bincount(other, sign * change[pair], size) / pairs
+        mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope * slope
+        weights = weights - 0.1 * (1 - step / (steps + 1)) * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)
+    return weights[:-1], float(weights[-1])
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000, max_features: int = 20_000,
