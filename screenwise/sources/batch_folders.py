@@ -1,0 +1,58 @@
+"""Tables that a stream appends to, one folder per micro-batch.
+
+A stream that stops between writing a batch and recording it runs the batch
+again after its restart. Every run therefore writes a folder of its own, named
+``batch=<stream>.<epoch>.<attempt>``, and readers take the first complete
+attempt of each batch. Nothing is overwritten or removed, a half-written
+attempt is never read, and the stream's state always advances with its batch.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FOLDER = re.compile(r"batch=(.+)\.(\d+)\.(\d+)$")
+
+
+def _files(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none when it is absent."""
+    p, fs = _files(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
+def complete(spark: SparkSession, path: str) -> bool:
+    p, fs = _files(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def stream_name(spark: SparkSession) -> str:
+    """Id of the running stream, which its checkpoint keeps across restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def write_batch(batch: DataFrame, path: str, stream: str, epoch: int) -> None:
+    """Write one run of a micro-batch next to earlier attempts."""
+    attempts = [int(m[3]) for m in map(_FOLDER.match, folders(batch.sparkSession, path)) if m and (m[1], int(m[2])) == (stream, epoch)]
+    batch.write.mode("errorifexists").parquet(f"{path}/batch={stream}.{epoch}.{max(attempts, default=-1) + 1}")
+
+
+def batch_paths(spark: SparkSession, path: str) -> list[str]:
+    """The first complete attempt of every batch."""
+    attempts: dict[tuple[str, int], list[tuple[int, str]]] = {}
+    for name in folders(spark, path):
+        if m := _FOLDER.match(name):
+            attempts.setdefault((m[1], int(m[2])), []).append((int(m[3]), f"{path}/{name}"))
+    chosen = (next((p for _, p in sorted(tried) if complete(spark, p)), None) for tried in attempts.values())
+    return [p for p in chosen if p]
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    paths = batch_paths(spark, path)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -1,11 +1,12 @@
 """The prediction log: an append-only Parquet table of scored requests.
 
-The log is a folder of Parquet files partitioned by ``epoch`` (the micro-batch
-that wrote the rows). Rows are never updated in place: outcomes are appended
-to their own table and the current state is a last-write-wins view
-(:func:`apply_outcomes`). Creating the log and adding later columns only ever
-writes new, empty schema files, so existing rows are kept; old rows read the
-added columns as null.
+The log is a folder that holds one folder per logged micro-batch (see
+:mod:`screenwise.sources.batch_folders`); folders named ``epoch=<n>``, the
+layout of older logs, are read as well. Rows are never updated in place:
+outcomes are appended to their own table and the current state is a
+last-write-wins view (:func:`apply_outcomes`). Creating the log and adding
+later columns only ever writes new, empty schema files, so existing rows are
+kept; old rows read the added columns as null.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from screenwise.sources.batch_folders import batch_paths, folders
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -42,69 +45,38 @@ LOG_SCHEMA = T.StructType(
 EPOCH = "epoch"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def _epochs(spark: SparkSession, path: str) -> list[int]:
-    if not path_exists(spark, path):
-        return []
-    p, fs = _fs_path(spark, path)
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{EPOCH}="):
-            out.append(int(name.split("=", 1)[1]))
-    return out
+def _paths(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{name}" for name in folders(spark, path) if name.startswith(f"{EPOCH}=")] + batch_paths(spark, path)
 
 
-def existing_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Columns present in the log's files, or None when there is no log."""
-    if not _epochs(spark, path):
-        return None
-    schema = spark.read.option("mergeSchema", True).parquet(path).schema
-    return [f.name for f in schema.fields if f.name != EPOCH]
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """Columns of the log as its files hold them, or None when there is no log."""
+    paths = _paths(spark, path)
+    return spark.read.option("mergeSchema", True).parquet(*paths).schema if paths else None
 
 
-def ensure_log(spark: SparkSession, path: str, schema: T.StructType = LOG_SCHEMA) -> T.StructType:
+def ensure_log(spark: SparkSession, path: str, schema: T.StructType = LOG_SCHEMA) -> None:
     """Create the log if absent and add missing columns; a second call changes nothing."""
-    have = existing_columns(spark, path)
-    if have is not None and all(f.name in have for f in schema.fields):
-        return schema
-    epochs = _epochs(spark, path)
-    carrier = min([0] + epochs) - 1  # schema files live in negative epochs
+    have = stored_schema(spark, path)
+    if have is not None and set(schema.names) <= set(have.names):
+        return
+    old = [int(name.split("=")[1]) for name in folders(spark, path) if name.startswith(f"{EPOCH}=")]
+    carrier = min([0, *old]) - 1  # schema files live in negative epochs
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{path}/{EPOCH}={carrier}")
-    return schema
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType = LOG_SCHEMA) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.IntegerType())])
-    return spark.read.schema(full).parquet(path).drop(EPOCH)
-
-
-def epoch_written(spark: SparkSession, path: str, epoch: int) -> bool:
-    return path_exists(spark, f"{path}/{EPOCH}={epoch}/_SUCCESS")
+    return spark.read.schema(schema).parquet(*_paths(spark, path))
 
 
-def append_epoch(batch: DataFrame, path: str, epoch: int) -> None:
-    """Write one micro-batch once: a replayed epoch that already committed is skipped."""
-    spark = batch.sparkSession
-    if epoch_written(spark, path, epoch):
-        return
-    batch.write.mode("append").parquet(f"{path}/{EPOCH}={epoch}")
-
+def schema_rows(spark: SparkSession, path: str) -> DataFrame:
+    """One row per column that the log's files hold: 1-based position, name and Spark type.
 
-def schema_rows(spark: SparkSession, path: str, schema: T.StructType = LOG_SCHEMA) -> DataFrame:
-    """One row per log column: 1-based position, name and Spark type."""
-    log = read_log(spark, path, schema)
-    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(log.schema.fields, start=1)]
+    Columns of the log schema come first, in its order.
+    """
+    held = {f.name: f.dataType.simpleString() for f in stored_schema(spark, path).fields}
+    names = [n for n in LOG_SCHEMA.names if n in held] + [n for n in held if n not in LOG_SCHEMA.names]
+    rows = [(i, name, held[name]) for i, name in enumerate(names, start=1)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenwise.streaming.requests import stream_path
+from screenwise.streaming.requests import read_stream
 
 
-def outcome_stream(spark: SparkSession, source: str, schema, table_path: str, checkpoint_path: str) -> None:
-    outcomes = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(stream_path(source))
+def outcome_stream(spark: SparkSession, source: str, schema, table_path: str, checkpoint_path: str,
+                   files_per_batch: int | None = None) -> None:
+    outcomes = read_stream(spark, source, schema, files_per_batch)
     q = (
         outcomes.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)

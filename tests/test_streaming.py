@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from screenwise.plans import serving
+from screenwise.sources import batch_folders
 from screenwise.sources import prediction_log as plog
 
 
@@ -32,6 +35,40 @@ def test_log_restart_adds_no_duplicates(spark, small_dir):
     assert log.groupBy("request_id").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_batch_replayed_after_a_crash_is_logged_once(spark, small_dir, tmp_path):
+    log_path, stopped = str(tmp_path / "log"), tmp_path / "stopped"
+    serving.run_prediction_log(spark, small_dir, log_path, str(tmp_path / "checkpoint"))
+    first = plog.read_log(spark, log_path).count()
+    # A stream that stopped after writing its last batch and before recording it has everything but that commit.
+    shutil.copytree(tmp_path / "checkpoint", stopped, ignore=lambda folder, names: [n for n in names if folder.endswith("commits")])
+    serving.run_prediction_log(spark, small_dir, log_path, str(stopped))
+    log = plog.read_log(spark, log_path)
+    assert len([n for n in os.listdir(log_path) if n.startswith("batch=")]) == 2
+    assert first > 0 and log.count() == log.select("request_id").distinct().count() == first
+
+
+def test_logging_into_an_older_log(spark, small_dir, tmp_path):
+    path = str(tmp_path / "log")
+    # A made-up older log, with one row and fewer columns.
+    spark.createDataFrame([(-1, 0.5)], "request_id long, score double").write.parquet(f"{path}/{plog.EPOCH}=0")
+    serving.run_prediction_log(spark, small_dir, path)
+    log = plog.read_log(spark, path)
+    assert log.filter("request_id = -1").count() == 1 and log.count() > 1
+    described = [r["column_name"] for r in plog.schema_rows(spark, path).orderBy("position").collect()]
+    assert described == plog.LOG_SCHEMA.names
+
+
+def test_half_written_attempts_are_not_read(spark, tmp_path):
+    rows = spark.range(3)
+    batch_folders.write_batch(rows, str(tmp_path), "s", 0)
+    batch_folders.write_batch(rows, str(tmp_path), "s", 0)
+    batch_folders.write_batch(rows, str(tmp_path), "s", 1)
+    os.rename(tmp_path / "batch=s.0.0" / "_SUCCESS", tmp_path / "batch=s.0.0" / "_started")
+    chosen = [os.path.basename(p) for p in batch_folders.batch_paths(spark, str(tmp_path))]
+    assert sorted(chosen) == ["batch=s.0.1", "batch=s.1.0"]
+    assert batch_folders.read_batches(spark, str(tmp_path), "id long").count() == 6
+
+
 def test_ensure_log_keeps_rows_and_is_idempotent(spark):
     path = tempfile.mkdtemp(prefix="old-log-", dir="/tmp") + "/log"
     # A made-up older log that lacks the later columns.
