@@ -139,7 +139,7 @@ def train_models(labelled: DataFrame, text_col: str, label_col: str) -> dict[str
     """One packed model per label, from character counts that Spark adds up."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 labels = part.column("label").to_numpy(zero_copy_only=False)
                 for label in set(labels):
                     points, starts, ends, _ = letter_runs(part.column("text").filter(pa.array(labels == label)))
@@ -169,7 +169,7 @@ def identify(docs: DataFrame, models: dict[str, bytes], limits: dict[str, float]
         own = [_unpack(model) for _, model in shared.value]
         limit = np.array([limits.get(n, np.inf) for n in names[:-1]] + [1.0])
         for batch in batches:
-            for part in slices(batch, text_col, 4 << 20):
+            for part in slices(batch, text_col, 2 << 20):
                 length = np.zeros(part.num_rows)
                 best, score, excess = np.full(part.num_rows, len(own)), np.zeros(part.num_rows), np.full(part.num_rows, np.inf)
                 if own:

@@ -74,7 +74,7 @@ def count_words(texts: DataFrame, text_col: str, head: int, symbols: int) -> Voc
     """Count every word of the training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 word, shape, _ = tokens(part.column("text"))
                 word, first, n = np.unique(word, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([

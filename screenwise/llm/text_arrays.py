@@ -21,7 +21,7 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of whole rows with about ``max_bytes`` of text each (one long text stays whole)."""
     ends = text_bytes(batch.column(column))[1][1:]
     row = 0
@@ -70,12 +70,15 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     global _powers, _inverses
     n = len(values)
     if len(_powers) <= n:
-        size = max(n + 1, 1 << 21)
+        size = max(n + 1, 1 << 20)
         one = np.ones(1, np.uint64)
         _powers = np.cumprod(np.concatenate([one, np.full(size, _BASE, np.uint64)]), dtype=np.uint64)
         _inverses = np.cumprod(np.concatenate([one, np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)]), dtype=np.uint64)
     prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _powers[:n], out=prefix[1:])
+    prefix[1:] = values
+    prefix[1:] += np.uint64(1)
+    prefix[1:] *= _powers[:n]
+    np.cumsum(prefix, out=prefix)
     return mixed((prefix[ends] - prefix[starts]) * _inverses[starts])
 
 
