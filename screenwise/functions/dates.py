@@ -24,16 +24,17 @@ _PATTERNS = {
 def parse_date(text: Column | str, order: str = "ymd") -> Column:
     """Parse date text into a DateType column; anything unparseable is null.
 
-    ``order`` is ``"ymd"`` (4-digit year first) or ``"mdy"`` (month first).
+    ``order`` is ``"ymd"`` (4-digit year first), ``"mdy"`` (month first) or
+    both joined by ``|``, to be tried in that order.
     Separators may be ``-`` or ``/``; month and day may lack zero padding; an
     optional `` HH:MM:SS.fff`` suffix is ignored. Impossible calendar dates
     such as February 30th are null. One regular-expression match validates the
     text; the parse itself is a plain formatter call.
     """
-    pattern, fmt = _PATTERNS[order]
     c = F.col(text) if isinstance(text, str) else text
     day_text = F.translate(F.substring_index(c, " ", 1), "/", "-")
-    return F.when(c.rlike(pattern), F.try_to_date(day_text, fmt))
+    parsed = [F.when(c.rlike(pattern), F.try_to_date(day_text, fmt)) for pattern, fmt in map(_PATTERNS.get, order.split("|"))]
+    return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 
 def age_years(dob: Column | str, on: Column | str) -> Column:

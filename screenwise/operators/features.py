@@ -12,6 +12,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.context import materialize
 from screenwise.operators.joins import broadcast_if_small
 from screenwise.operators.ranking import positions
 from screenwise.operators.reports import first_modes, to_long
@@ -35,25 +36,16 @@ SPLIT_FRACTIONS = (0.6, 0.5)
 def lump_rare(df: DataFrame, targets: dict[str, str] = LUMPING, share: float = 0.01) -> DataFrame:
     """Levels held by strictly fewer than ``share`` of the non-null rows become ``other``.
 
-    Level counts are one small aggregate per column; the rare-level list is
-    broadcast (after a size check) and applied with a join-free ``isin`` when
-    it is short, else with a broadcast join.
+    Level counts are one small aggregate per column; the rows are joined to
+    the rare levels, which are broadcast when their size allows.
     """
     out = df
     for col, other in targets.items():
-        counts = df.groupBy(col).agg(F.count("*").alias("n")).filter(F.col(col).isNotNull())
+        counts = materialize(df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n")))
         total = counts.agg(F.sum("n").alias("total")).first()["total"] or 0
-        rare_levels = counts.filter(F.col("n") < F.lit(share * total)).select(col)
-        rare = [r[col] for r in rare_levels.limit(10_001).collect()]
-        if len(rare) <= 10_000:
-            out = out.withColumn(col, F.when(F.col(col).isin(rare), F.lit(other)).otherwise(F.col(col)))
-        else:
-            flag = rare_levels.select(F.col(col).alias("_lvl"), F.lit(True).alias("_rare"))
-            out = (
-                out.join(broadcast_if_small(flag), out[col] == F.col("_lvl"), "left")
-                .withColumn(col, F.when(F.col("_rare"), F.lit(other)).otherwise(F.col(col)))
-                .drop("_lvl", "_rare")
-            )
+        rare = counts.filter(F.col("n") < F.lit(share * total)).select(F.col(col).alias("_rare"))
+        lumped = F.when(F.col("_rare").isNotNull(), F.lit(other)).otherwise(F.col(col))
+        out = out.join(broadcast_if_small(rare), out[col] == F.col("_rare"), "left").withColumn(col, lumped).drop("_rare")
     return out
 
 
@@ -125,15 +117,15 @@ def stratified_split(
     """Add ``split`` in {train, validation, test} with exact counts per class.
 
     Within each class of n rows the ceil(0.6 n) rows with the smallest seeded
-    hash go to train, then ceil(half of the rest) to validation. The rank is
-    computed with range buckets, so a class of any size is spread over many
-    tasks, and the result does not depend on partitioning.
+    hash go to train, then ceil(half of the rest) to validation. Only key,
+    class and hash are ranked; the split is joined back to the rows. ``key``
+    must be unique. The result does not depend on partitioning.
     """
     train_frac, val_frac = fractions
-    hashed = df.withColumn("_h", split_hash(key, seed))
+    hashed = materialize(df.select(key, label, split_hash(key, seed).alias("_h")))
     ranked = positions(hashed, [label], "_h", descending=False, tiebreak=[F.col(key)], name="_rank")
-    counts = df.groupBy(label).agg(F.count("*").alias("_n"))
-    ranked = ranked.join(broadcast_if_small(counts), on=label, how="inner")
+    counts = hashed.groupBy(label).agg(F.count("*").alias("_n"))
+    ranked = ranked.join(broadcast_if_small(materialize(counts)), on=label, how="inner")
     n = F.col("_n")
     n_train = F.ceil(n * F.lit(train_frac))
     n_val = F.ceil((n - n_train) * F.lit(val_frac))
@@ -142,7 +134,7 @@ def stratified_split(
         .when(F.col("_rank") <= n_train + n_val, F.lit("validation"))
         .otherwise(F.lit("test"))
     )
-    return ranked.withColumn("split", split).drop("_h", "_rank", "_n")
+    return df.join(ranked.select(key, split.alias("split")), key).select(*df.columns, "split")
 
 
 # --- simple imputation -------------------------------------------------------------

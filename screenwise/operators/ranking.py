@@ -1,13 +1,13 @@
 """Global order statistics without a single-task window.
 
 A window with no partition key (or one per class) runs on one task. Instead,
-rows are assigned to range buckets of the ordering key, each bucket is
-totalled, the (small) table of bucket totals gets its running offsets, and a
-window partitioned by (group, bucket) finishes the job. Every task then sorts
-only about 1/B of a group.
+rows are dealt into ranges of the ordering key, each range is totalled, the
+(small) table of totals gets its running offsets, and a window per range
+finishes the job. The number of ranges follows the number of rows, and ties on
+the key are parted by the tiebreak, so a task's share stays the same however
+large the table or one of its groups is.
 
-Bucket boundaries come from ``percentile_approx`` on the ordering key: only B
-numbers reach the driver.
+Callers pass narrow rows and join the result back where they need more.
 """
 
 from __future__ import annotations
@@ -20,24 +20,7 @@ from pyspark.sql import functions as F
 from screenwise.context import materialize
 from screenwise.operators.joins import broadcast_if_small
 
-DEFAULT_BUCKETS = 64
-
-
-def _bounds(df: DataFrame, key: str, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10_000).alias("q")).first()
-    qs = row["q"] if row is not None and row["q"] is not None else []
-    return sorted({float(q) for q in qs})
-
-
-def _bucket_column(key: str, bounds: list[float], descending: bool) -> Column:
-    """Bucket index monotone in the key (reversed when descending)."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    k = F.col(key).cast("double")
-    idx = F.size(F.filter(arr, lambda b: b < k))
-    return (F.lit(len(bounds)) - idx) if descending else idx
+ROWS_PER_RANGE = 500_000
 
 
 def running_totals(
@@ -47,7 +30,7 @@ def running_totals(
     value_cols: Sequence[str],
     descending: bool = True,
     tiebreak: Sequence[Column] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    rows_per_range: int = ROWS_PER_RANGE,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Inclusive running sums of ``value_cols`` in order of ``order_col`` within groups.
@@ -57,28 +40,20 @@ def running_totals(
     """
     group_cols = list(group_cols)
     df = materialize(df)
-    bounds = _bounds(df, order_col, buckets)
-    with_b = df.withColumn("_bucket", _bucket_column(order_col, bounds, descending))
-    totals = with_b.groupBy(*group_cols, "_bucket").agg(
-        *[F.sum(v).alias(f"_t_{v}") for v in value_cols]
-    )
-    w_off = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group_cols,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{v}").over(w_off), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
-    )
-    joined = with_b.join(broadcast_if_small(materialize(offsets)), on=[*group_cols, "_bucket"], how="inner")
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    w = (
-        Window.partitionBy(*group_cols, "_bucket")
-        .orderBy(order, *tiebreak)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return joined.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_o_{v}") + F.sum(v).over(w)).alias(f"{prefix}{v}") for v in value_cols],
-    )
+    order = [F.col(order_col).desc() if descending else F.col(order_col).asc(), *tiebreak]
+    ranges = -(-df.count() // rows_per_range)
+    if ranges > 1:
+        df = materialize(df.repartitionByRange(ranges, *group_cols, *order).withColumn("_range", F.spark_partition_id()))
+    else:
+        df = df.withColumn("_range", F.lit(0))
+    totals = df.groupBy(*group_cols, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_range",
+                            *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    joined = df.join(broadcast_if_small(materialize(offsets)), on=[*group_cols, "_range"])
+    within = Window.partitionBy(*group_cols, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(*[c for c in df.columns if c != "_range"],
+                         *[(F.col(f"_o_{v}") + F.sum(v).over(within)).alias(f"{prefix}{v}") for v in value_cols])
 
 
 def positions(
@@ -87,37 +62,32 @@ def positions(
     order_col: str,
     descending: bool = True,
     tiebreak: Sequence[Column] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    rows_per_range: int = ROWS_PER_RANGE,
     name: str = "position",
 ) -> DataFrame:
     """1-based row number in order of ``order_col`` (then ``tiebreak``) within groups."""
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
-    out = running_totals(ones, group_cols, order_col, ["_one"], descending, tiebreak, buckets, prefix="_pos")
+    out = running_totals(ones, group_cols, order_col, ["_one"], descending, tiebreak, rows_per_range, prefix="_pos")
     return out.withColumnRenamed("_pos_one", name).drop("_one")
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles by linear interpolation between order statistics at (n - 1) p.
 
-    Uses :func:`positions` instead of a per-group value buffer, so no group is
-    collected into one task. Returns one row per group with ``q0, q1, ...``.
+    Equal values are counted once with their number, so a value that most rows
+    share is one row. Returns one row per group with ``q0, q1, ...``.
     """
     group_cols = list(group_cols)
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = positions(vals, group_cols, "_v", descending=False, name="_pos")
-    if group_cols:
-        counts = vals.groupBy(*group_cols).agg(F.count("*").alias("_n"))
-        ranked = ranked.join(broadcast_if_small(counts), on=group_cols, how="inner")
-        n_col = F.col("_n")
-    else:
-        n_col = F.lit(vals.count())
+    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counted = running_totals(values.groupBy(*group_cols, "_v").agg(F.count("*").alias("_n")), group_cols, "_v", ["_n"],
+                             descending=False, prefix="_upto")
+    counted = materialize(counted)
+    whole = counted.groupBy(*group_cols).agg(F.max("_upto_n").alias("_rows"))
+    ranked = counted.join(broadcast_if_small(materialize(whole)), on=group_cols) if group_cols else counted.crossJoin(F.broadcast(whole))
     aggs = []
     for i, p in enumerate(probs):
-        h = (n_col - 1) * F.lit(float(p))
-        lo = F.floor(h) + 1
-        hi = F.ceil(h) + 1
-        frac = h - F.floor(h)
-        v_lo = F.max(F.when(F.col("_pos") == lo, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_pos") == hi, F.col("_v")))
-        aggs.append((v_lo + (v_hi - v_lo) * F.max(frac)).alias(f"q{i}"))
+        place = (F.col("_rows") - 1) * F.lit(float(p))
+        at = lambda k: F.max(F.when((k > F.col("_upto_n") - F.col("_n")) & (k <= F.col("_upto_n")), F.col("_v")))
+        low, high = at(F.floor(place) + 1), at(F.ceil(place) + 1)
+        aggs.append((low + (high - low) * F.max(place - F.floor(place))).alias(f"q{i}"))
     return ranked.groupBy(*group_cols).agg(*aggs)

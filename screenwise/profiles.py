@@ -2,8 +2,9 @@
 
 * ``county``   - the maintained pipeline (default): year-month-day dates,
   learned levels, TB-screened records only.
-* ``national`` - the national monitoring rules: month-day-year dates, fewer
-  recodes, no TB or self-test filter, the patient key kept.
+* ``national`` - the national monitoring rules: month-day-year dates, or else
+  year-month-day ones, fewer recodes, no TB or self-test filter, the patient
+  key kept.
 * ``research`` - the first single-county study; it cleans like ``county`` but
   scores against fixed level lists.
 
@@ -165,7 +166,7 @@ COUNTY = Profile(name="county")
 RESEARCH = Profile(name="research", levels=RESEARCH_LEVELS)
 NATIONAL = Profile(
     name="national",
-    date_order="mdy",
+    date_order="mdy|ymd",
     tb_filter=False,
     zero_months_if_never_tested=False,
     recode_disability=False,
