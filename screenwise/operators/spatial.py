@@ -7,9 +7,9 @@ written as bucketed equi-joins so Spark never plans a nested loop:
 * radius join: cells are assigned to grid buckets at least as wide as the
   search radius; each facility is replicated to the 3 x 3 buckets around it,
   joined on the bucket key, then filtered by great-circle distance;
-* nearest site: sites are bucketed; each facility searches square rings of
-  buckets that widen until the best candidate is closer than the edge of the
-  searched square, which makes it final.
+* nearest site: sites are bucketed; each facility searches the 3 x 3 buckets
+  around it, and buckets double in width until the best candidate is closer
+  than the edge of the searched square, which makes it final.
 """
 
 from __future__ import annotations
@@ -109,9 +109,16 @@ def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, radius:
     return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def cell_sizes(tiles: DataFrame) -> dict[str, tuple[float, float]]:
+    """Widest and highest cell of each layer, read from the tiles or cells."""
+    rows = tiles.groupBy("layer").agg(F.max("dx").alias("dx"), F.max("dy").alias("dy")).collect()
+    return {r["layer"]: (r["dx"], r["dy"]) for r in rows}
+
+
 def catchment_pairs(
     facilities: DataFrame,
     cells: DataFrame,
+    sizes: dict[str, tuple[float, float]],
     radius_m: float = CATCHMENT_RADIUS_M,
 ) -> DataFrame:
     """(facility, cell) pairs within ``radius_m``; else the one cell containing the facility.
@@ -127,13 +134,7 @@ def catchment_pairs(
         return spark.createDataFrame([], "site_code bigint, tile_id bigint, pixel int, layer string, value double, distance_m double")
     # the search box may reach beyond the facility's own latitude
     cos_lat = max(math.cos(math.radians(min(89.0, max_abs_lat + 2 * r_lat + 1.0))), 1e-6)
-    sizes = cells.groupBy("layer").agg(F.max("dx").alias("max_dx"), F.max("dy").alias("max_dy"))
-    sizes = sizes.select(
-        "layer",
-        F.greatest(F.lit(r_lat / cos_lat), F.col("max_dx") / 2, F.col("max_dy") / 2).alias("b_lon"),
-        F.greatest(F.lit(r_lat), F.col("max_dy") / 2, F.col("max_dx") / 2).alias("b_lat"),
-    )
-    layer_sizes = [(r["layer"], float(r["b_lon"]), float(r["b_lat"])) for r in sizes.collect()]
+    layer_sizes = [(layer, max(r_lat / cos_lat, dx / 2, dy / 2), max(r_lat, dx / 2, dy / 2)) for layer, (dx, dy) in sorted(sizes.items())]
     size_table = spark.createDataFrame(layer_sizes, "layer string, b_lon double, b_lat double")
     bucketed_cells = cells.join(F.broadcast(size_table), "layer").select(
         "*",
@@ -211,53 +212,28 @@ def nearest_sites(facilities: DataFrame, sites: DataFrame, attributes: Sequence[
         return fac.select("site_code", *[F.lit(None).cast(t).alias(c) for c, t in empty.dtypes if c != "site_code"])
     width = max(box["x1"] - box["x0"], box["y1"] - box["y0"], 1e-9)
     g = max(width / max(math.sqrt(box["n"] / 4.0), 1.0), 1e-9)
-    bucketed = sites.select(
-        "site_id", *attributes, F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"),
-        F.floor(F.col("lon") / g).cast("bigint").alias("bx"), F.floor(F.col("lat") / g).cast("bigint").alias("by"),
-    )
-    bucketed = materialize(bucketed)
-    fac = fac.withColumns({
-        "fbx": F.floor(F.col("f_lon") / g).cast("bigint"),
-        "fby": F.floor(F.col("f_lat") / g).cast("bigint"),
-    })
-    sx0, sx1 = math.floor(box["x0"] / g), math.floor(box["x1"] / g)
-    sy0, sy1 = math.floor(box["y0"] / g), math.floor(box["y1"] / g)
+    sites = materialize(sites.select("site_id", *attributes, F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat")))
+    away = F.greatest(F.lit(0.0), box["x0"] - F.col("f_lon"), F.col("f_lon") - box["x1"], box["y0"] - F.col("f_lat"), F.col("f_lat") - box["y1"])
+    pending = materialize(fac.withColumn("_away", away))
+    around = F.array(*[F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     results = []
-    pending = materialize(fac)
-    k = 1
     while True:
-        covers = (
-            (F.col("fbx") - k <= sx0) & (F.col("fbx") + k >= sx1) & (F.col("fby") - k <= sy0) & (F.col("fby") + k >= sy1)
-        )
-        ring = F.sequence(F.lit(-k), F.lit(k))
-        probes = pending.select(
-            "*", F.explode(ring).alias("ox")).select("*", F.explode(ring).alias("oy")).select(
-            "site_code", "f_lon", "f_lat", "fbx", "fby",
-            (F.col("fbx") + F.col("ox")).alias("bx"), (F.col("fby") + F.col("oy")).alias("by"),
-        )
-        cand = probes.join(bucketed, ["bx", "by"], "inner").withColumn(
-            "distance_deg", F.sqrt(F.pow(F.col("f_lon") - F.col("s_lon"), 2) + F.pow(F.col("f_lat") - F.col("s_lat"), 2))
-        )
-        best = cand.groupBy("site_code", "f_lon", "f_lat", "fbx", "fby").agg(
-            F.min(F.struct("distance_deg", "site_id", *attributes)).alias("b")
-        )
-        edge = F.least(
-            F.col("f_lon") - (F.col("fbx") - k) * g, (F.col("fbx") + k + 1) * g - F.col("f_lon"),
-            F.col("f_lat") - (F.col("fby") - k) * g, (F.col("fby") + k + 1) * g - F.col("f_lat"),
-        )
-        judged = materialize(
-            pending.join(best.select("site_code", "b"), "site_code", "left").withColumn(
-                "_final", covers | (F.col("b.distance_deg") < edge)
-            )
-        )
-        results.append(judged.filter(F.col("_final")).select(
-            "site_code", F.col("b.site_id").alias("site_id"), *[F.col(f"b.{a}").alias(a) for a in attributes],
-            F.col("b.distance_deg").alias("distance_deg"),
-        ))
-        pending = materialize(judged.filter(~F.col("_final")).select(*fac.columns))
+        place = {"bx": F.floor(F.col("s_lon") / g), "by": F.floor(F.col("s_lat") / g)}
+        own_x, own_y = F.floor(F.col("f_lon") / g), F.floor(F.col("f_lat") / g)
+        # A facility outside the sites' extent waits until a bucket spans the distance to it.
+        probes = pending.filter(F.col("_away") <= g).withColumn("o", F.explode(around)).select(
+            "site_code", "f_lon", "f_lat", (own_x + F.col("o.x")).alias("bx"), (own_y + F.col("o.y")).alias("by"))
+        near = sites.withColumns(place).join(broadcast_if_small(probes), ["bx", "by"]).withColumn(
+            "distance_deg", F.sqrt(F.pow(F.col("f_lon") - F.col("s_lon"), 2) + F.pow(F.col("f_lat") - F.col("s_lat"), 2)))
+        best = near.groupBy("site_code").agg(F.min(F.struct("distance_deg", "site_id", *attributes)).alias("b"))
+        edge = F.least(F.col("f_lon") - (own_x - 1) * g, (own_x + 2) * g - F.col("f_lon"),
+                       F.col("f_lat") - (own_y - 1) * g, (own_y + 2) * g - F.col("f_lat"))
+        judged = materialize(pending.join(best, "site_code", "left").withColumn("_final", F.coalesce(F.col("b.distance_deg") < edge, F.lit(False))))
+        results.append(judged.filter("_final").select("site_code", "b.site_id", *[f"b.{a}" for a in attributes], "b.distance_deg"))
+        pending = judged.filter("not _final").select(pending.columns)
         if pending.isEmpty():
             break
-        k *= 2
+        g *= 2
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -14,7 +14,7 @@ from screenwise.operators import impute as IM
 from screenwise.operators.clean import DEFAULT_AS_OF
 from screenwise.plans.inputs import clean, table
 from screenwise.plans.spatial import PC_COLUMNS, component_table
-from screenwise.operators.joins import broadcast_if_small
+from screenwise.operators.joins import salted_join
 
 IMPUTED_COLUMNS = [*FT.IMPUTED_MODE_COLUMNS, "months_since_test"]
 NO_TIME = {"test_month", "test_weekday"}
@@ -122,10 +122,27 @@ def feature_set_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("variant", "feature", F.col("position").cast("int"))
 
 
+def attach_components(records: DataFrame, components: DataFrame) -> DataFrame:
+    """Every record once, with the components of its facility, null if unknown.
+
+    Facilities are known by exact name. Where several share a name, the
+    record's site code decides, or else the lowest site code is taken.
+    """
+    comps = materialize(components.select("facility_name", F.col("site_code").cast("string").alias("site_code"), F.struct(
+        F.col("site_code").cast("long").alias("site"), *PC_COLUMNS).alias("c")))
+    first = materialize(comps.groupBy("facility_name").agg(F.min("c").alias("_first")))
+    own = comps.groupBy("facility_name", "site_code").agg(F.min("c").alias("_own"))
+    if "site_code" in records.columns:
+        records = salted_join(records, materialize(own), ["facility_name", "site_code"], "left")
+    else:
+        records = records.withColumn("_own", F.lit(None).cast(own.schema["_own"].dataType))
+    joined = salted_join(records, first, ["facility_name"], "left")
+    return joined.withColumns({c: F.coalesce("_own", "_first")[c] for c in PC_COLUMNS}).drop("_own", "_first")
+
+
 def with_components(spark: SparkSession, base_dir: str, records: DataFrame) -> DataFrame:
-    """Records left-joined on facility name to the facility components."""
-    comps = materialize(component_table(spark, base_dir)).select("facility_name", *PC_COLUMNS)
-    return records.join(broadcast_if_small(comps), "facility_name", "left")
+    """Clean records with the components of the facilities that they name."""
+    return attach_components(records, component_table(spark, base_dir, records))
 
 
 def build_training_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +164,7 @@ def build_training_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
         chained.select(*cols).withColumn("variant", F.lit("chained")),
     ]
     data = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    data = with_components(spark, base_dir, data)
+    data = attach_components(data, component_table(spark, base_dir, records))
     out = run_folder(spark, "training_dataset")
     data.write.mode("errorifexists").partitionBy("variant", "split").parquet(out)
     return spark.read.parquet(out)

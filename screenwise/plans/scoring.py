@@ -50,20 +50,55 @@ def monitor_quarter(spark: SparkSession, base_dir: str, start: str = "2023-01-01
     return band_summary(quarter, ["band"]).select("band", "tests", "positives", "negatives", "pos_rate")
 
 
-def _banded(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scored(spark, base_dir).withColumn("band", fixed_band_column("score"))
+def clean_quarter(spark: SparkSession, base_dir: str, as_of: str = "2023-10-01") -> DataFrame:
+    """Clean records of the national quarterly extract, written as a table and read back.
 
+    The extract does not say how clients were tested or whether they tested
+    themselves; those fields are null.
+    """
+    raw = table(spark, base_dir, "quarter_extract").withColumnRenamed("test_id", "record_id")
+    none = F.lit(None).cast("string")
+    records = clean_records(raw, P.QUARTER, as_of).withColumns({
+        "gender": F.initcap("gender"), "tested_as": none, "self_tested": none})
+    out = run_folder(spark, "clean_quarter")
+    records.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
-def band_summary_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One pass: each row is expanded to its cohorts (all, age group, county) then aggregated."""
-    banded = _banded(spark, base_dir)
+
+def monitor_quarter_national(spark: SparkSession, base_dir: str, as_of: str = "2023-10-01") -> DataFrame:
+    """Tests, positives and negatives per cohort and fixed band for a new national quarter.
+
+    Only records of known facilities count. Writes the banded records, and
+    the positive tests that the model put in the Low band.
+    """
+    names = table(spark, base_dir, "facility_geocodes").select("facility_name").distinct()
+    matched = clean_quarter(spark, base_dir, as_of).join(broadcast_if_small(names), "facility_name", "left_semi")
+    banded = score_records(matched, ensemble(spark, base_dir)).withColumn("band", fixed_band_column("score"))
+    out = run_folder(spark, "monitor_quarter_national")
+    banded.select(*SCORED_COLUMNS, "band").write.mode("errorifexists").parquet(out)
+    banded = spark.read.parquet(out)
+    missed = banded.filter((F.col("label") == 1) & (F.col("band") == "Low"))
+    missed.write.mode("errorifexists").parquet(run_folder(spark, "missed_positives_national"))
+    return band_summary(_by_cohort(banded), ["cohort", "band"])
+
+
+def _by_cohort(banded: DataFrame) -> DataFrame:
+    """Each row once per cohort it belongs to: all, its age group and its county."""
     cohorts = F.array(
         F.lit("all"),
         F.when(F.col("age") > 15, F.lit("adults")).when(F.col("age") <= 15, F.lit("children")),
         F.concat(F.lit("county:"), F.col("county")),
     )
-    expanded = banded.select(F.explode(cohorts).alias("cohort"), "band", "label").filter(F.col("cohort").isNotNull())
-    return band_summary(expanded, ["cohort", "band"]).select("cohort", "band", "tests", "positives", "negatives")
+    return banded.select(F.explode(cohorts).alias("cohort"), "band", "label").filter(F.col("cohort").isNotNull())
+
+
+def _banded(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scored(spark, base_dir).withColumn("band", fixed_band_column("score"))
+
+
+def band_summary_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One pass: each row is expanded to its cohorts (all, age group, county) then aggregated."""
+    return band_summary(_by_cohort(_banded(spark, base_dir)), ["cohort", "band"]).select("cohort", "band", "tests", "positives", "negatives")
 
 
 def band_summary_by_county(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from screenwise.context import run_folder
 from screenwise.operators import serving as S
 from screenwise.operators.features import apply_levels, model_levels
+from screenwise.operators.joins import broadcast_if_small
 from screenwise.operators.recodes import recode_request_fields as _recode_fields
 from screenwise.plans.inputs import ensemble, table
 from screenwise.sources import prediction_log as plog
@@ -69,6 +70,29 @@ def score_screening_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scored_requests(spark, base_dir).select(*S.SCORED_REQUEST_COLUMNS)
 
 
+def audit_served_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision and recall that each published cutoff reached, by the results later recorded for served requests.
+
+    A request counts for the scope whose cutoffs served it. Only those whose
+    current result is exactly Positive or Negative are tested.
+    """
+    served = _scored_requests(spark, base_dir).select("request_id", F.col("cutoff_scope").alias("scope"), "score")
+    results = plog.latest_outcomes(table(spark, base_dir, "test_outcomes")).select("request_id", "test_result")
+    known = served.join(results, "request_id", "left").withColumns({
+        "positive": F.coalesce(F.col("test_result") == "Positive", F.lit(False)),
+        "tested": F.coalesce(F.col("test_result").isin("Positive", "Negative"), F.lit(False))})
+    cutoffs = table(spark, base_dir, "served_cutoffs").select("scope", "tier", "target", "precision", "threshold").distinct()
+    flagged = F.coalesce(F.col("score") > F.col("threshold"), F.lit(False))
+    counts = known.join(broadcast_if_small(cutoffs), "scope").groupBy("scope", "tier").agg(
+        F.count_if(flagged).alias("flagged"), F.count_if(flagged & F.col("tested")).alias("tested"),
+        F.count_if(flagged & F.col("positive")).alias("positives"), F.count_if("positive").alias("all_positives"))
+    joined = cutoffs.drop("threshold").join(counts, ["scope", "tier"], "left").na.fill(0, ["flagged", "tested", "positives", "all_positives"])
+    return joined.select(
+        "scope", F.col("tier").cast("int"), "target", "precision", "flagged", "tested", "positives",
+        F.when(F.col("tested") > 0, F.col("positives") / F.col("tested")).alias("observed_precision"),
+        F.when(F.col("all_positives") > 0, F.col("positives") / F.col("all_positives")).alias("observed_recall"))
+
+
 def band_message(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scored_requests(spark, base_dir).select("request_id", "band", "message")
 

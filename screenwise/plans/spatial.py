@@ -54,11 +54,12 @@ def crop_cells(spark: SparkSession, base_dir: str, pad: float = 1.0) -> DataFram
 
 def _pairs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     facilities = materialize(_facilities(spark, base_dir))
-    box = _box(facilities, 1.0)
+    sizes = G.cell_sizes(table(spark, base_dir, "raster_tiles"))
+    box = _box(facilities, 1.0 + max((max(s) for s in sizes.values()), default=0.0))
     cells = _cells(spark, base_dir, box)
     if box is not None:
         cells = G.crop(cells, box)
-    return facilities, G.catchment_pairs(facilities, cells)
+    return facilities, G.catchment_pairs(facilities, cells, sizes)
 
 
 def catchment_cell_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,20 +102,20 @@ def population_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.population_shares(catchment_features(spark, base_dir))
 
 
-def _active(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    features = materialize(catchment_features(spark, base_dir))
-    counts = clean(spark, base_dir).groupBy("facility_name").agg(F.count("*").alias("records"))
-    active = features.join(broadcast_if_small(counts), "facility_name", "inner")
-    return features, active
+def _active(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> DataFrame:
+    """Facilities named by at least one clean record; ``records`` saves cleaning them again."""
+    records = clean(spark, base_dir) if records is None else records
+    counts = materialize(records.groupBy("facility_name").agg(F.count("*").alias("records")))
+    return catchment_features(spark, base_dir).join(broadcast_if_small(counts), "facility_name", "inner")
 
 
 def active_facilities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _active(spark, base_dir)[1].select("site_code", "facility_name", F.col("records").cast("bigint"))
+    return _active(spark, base_dir).select("site_code", "facility_name", F.col("records").cast("bigint"))
 
 
-def _pca_input(spark: SparkSession, base_dir: str) -> DataFrame:
+def _pca_input(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Active facility features with the sex-age counts replaced by their shares of population."""
-    _, active = _active(spark, base_dir)
+    active = _active(spark, base_dir, records)
     shares = {g: F.when(F.col("pop") != 0, F.col(g) / F.col("pop")) for g in G.SEX_AGE_LAYERS}
     return materialize(active.drop("records").withColumns(shares))
 
@@ -131,8 +132,8 @@ def drop_constant_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return pca.constant_columns(frame, pca.numeric_candidates(frame))
 
 
-def _standardized(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    frame = _pca_input(spark, base_dir)
+def _standardized(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+    frame = _pca_input(spark, base_dir, records)
     _, cols = _kept_columns(frame)
     return frame, materialize(pca.standardize(frame, cols)), cols
 
@@ -145,8 +146,9 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return long.select("site_code", "p.column_name", "p.z")
 
 
-def component_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    frame, z, cols = _standardized(spark, base_dir)
+def component_table(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> DataFrame:
+    """Components of every active facility, by the clean ``records`` where they are at hand."""
+    frame, z, cols = _standardized(spark, base_dir, records)
     loadings, _, _ = pca.fit_components(z, cols, 10)
     scores = pca.component_scores(z, cols, loadings, 10)
     ident = frame.select("site_code", "facility_name", "lon", "lat")

@@ -14,7 +14,7 @@ rule lists below are the published ones and are kept as they are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from screenwise.functions.recode import Rule, has, is_, is_lower, missing
 
@@ -180,4 +180,8 @@ NATIONAL = Profile(
     entry_point=tuple(ENTRY_POINT_NATIONAL),
 )
 
-PROFILES = {p.name: p for p in (COUNTY, RESEARCH, NATIONAL)}
+# A new quarter as the national extract delivers it: national rules, with marital status in the model's spelling.
+MARITAL_STATUS_QUARTER = [Rule(rule.result.title(), rule.any_of) for rule in MARITAL_STATUS_NATIONAL]
+QUARTER = replace(NATIONAL, name="quarter", date_order="mdy", marital_status=tuple(MARITAL_STATUS_QUARTER))
+
+PROFILES = {p.name: p for p in (COUNTY, RESEARCH, NATIONAL, QUARTER)}

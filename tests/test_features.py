@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from screenwise.operators import features as FT
 from screenwise.operators import reports
+from screenwise.plans.dataset import attach_components
+from screenwise.plans.spatial import PC_COLUMNS
 
 
 def test_split_counts_and_partition_independence(spark):
@@ -54,3 +56,14 @@ def test_simple_imputer_keeps_observed(spark):
     assert out[1]["months_since_test"] == 2.0 and out[4]["months_since_test"] == 4.0
     assert out[2]["months_since_test"] == 0.0  # never tested
     assert out[3]["months_since_test"] == 3.0 and out[3]["marital_status"] == "A"
+
+
+def test_every_record_gets_one_facility(spark):
+    """Facilities that share a name do not multiply records: the site code decides, or else the lowest one."""
+    comps = spark.createDataFrame([("A", s, 34.0, 0.0, *[float(s)] * 10) for s in (7, 3)] + [("B", 5, 34.0, 0.0, *[5.0] * 10)],
+                                  ["facility_name", "site_code", "lon", "lat", *PC_COLUMNS])
+    records = spark.createDataFrame([(1, "A", "7"), (2, "A", ""), (3, "A", None), (4, "A", "99"), (5, "B", "7"), (6, "C", "3"), (7, None, "3")],
+                                    "record_id long, facility_name string, site_code string")
+    got = {r["record_id"]: r["pc1"] for r in attach_components(records, comps).collect()}
+    assert got == {1: 7.0, 2: 3.0, 3: 3.0, 4: 3.0, 5: 5.0, 6: None, 7: None}
+    assert attach_components(records, comps).count() == 7

@@ -14,6 +14,7 @@ def _hav(lon1, lat1, lon2, lat2):
 
 
 FACILITIES = [(1, 34.50, -0.50), (2, 34.52, -0.51), (3, 35.00, 0.20), (4, 34.5005, -0.4995)]
+FAR = [(5, 0.0, 0.0), (6, 64.0, -40.0)]
 
 
 def _cells():
@@ -32,7 +33,7 @@ def test_radius_pairs_match_brute_force(spark):
     fac = spark.createDataFrame(FACILITIES, "site_code long, lon double, lat double")
     cells = _cells()
     cdf = spark.createDataFrame(cells, "layer string, tile_id long, pixel int, lon double, lat double, dx double, dy double, value double")
-    got = {(r["site_code"], r["layer"], r["pixel"]) for r in G.catchment_pairs(fac, cdf).collect()}
+    got = {(r["site_code"], r["layer"], r["pixel"]) for r in G.catchment_pairs(fac, cdf, G.cell_sizes(cdf)).collect()}
     want = set()
     for sc, flon, flat in FACILITIES:
         for layer in ("pop", "poverty"):
@@ -45,10 +46,10 @@ def test_radius_pairs_match_brute_force(spark):
 
 
 def test_nearest_site_matches_brute_force(spark):
-    fac = spark.createDataFrame(FACILITIES, "site_code long, lon double, lat double")
+    fac = spark.createDataFrame(FACILITIES + FAR, "site_code long, lon double, lat double")
     sites = [(i, 34.0 + (i * 37 % 100) / 50.0, -1.0 + (i * 61 % 100) / 60.0, "bar", float(i), i % 7) for i in range(1, 80)]
     sdf = spark.createDataFrame(sites, "site_id long, lon double, lat double, site_kind string, intensity double, reach int")
     got = {r["site_code"]: r["site_id"] for r in G.nearest_sites(fac, sdf).collect()}
-    for sc, flon, flat in FACILITIES:
+    for sc, flon, flat in FACILITIES + FAR:
         best = min(sites, key=lambda s: ((s[1] - flon) ** 2 + (s[2] - flat) ** 2, s[0]))
         assert got[sc] == best[0]
