@@ -134,34 +134,40 @@ class Chain:
         return cls(even, even, np.full((states, states), 0.3 / states) + 0.7 * np.eye(states), emits / emits.sum(1, keepdims=True))
 
     def expected(self, line: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """Expected counts of first states, states, moves and emissions over texts, flat and in that order."""
+        """Expected counts of first states, states, moves and emissions over texts, flat and in that order.
+
+        All pieces advance together, the longest first, with the states along the first axis.
+        """
         states, symbols = self.emits.shape
         size = np.diff(begin)
         pieces = -(-size // PIECE)
         text = np.repeat(np.arange(len(size)), pieces)
         number = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         at = begin[text] + number * PIECE
-        place = at + np.arange(PIECE)[:, None]
-        inside = place < begin[text + 1]
-        seen = np.where(inside, line[np.minimum(place, len(line) - 1)], symbols)
-        emits = np.vstack([self.emits.T, np.ones(states)])
-        ahead, scale = np.empty((PIECE, len(text), states)), np.empty((PIECE, len(text), 1))
-        state = np.where(number[:, None] == 0, self.first, self.usual)
-        for t in range(PIECE):
-            state = (state if t == 0 else state @ self.moves) * emits[seen[t]]
-            scale[t] = state.sum(1, keepdims=True)
-            state = ahead[t] = state / scale[t]
-        behind, moves = np.ones((len(text), states)), np.zeros((states, states))
-        held = np.empty_like(ahead)
-        for t in range(PIECE - 1, -1, -1):
-            held[t] = ahead[t] * behind * inside[t][:, None]
+        left = np.minimum(begin[text + 1] - at, PIECE)
+        order = np.argsort(-left, kind="stable")
+        at, opens = at[order], number[order] == 0
+        running = np.searchsorted(-left[order], -np.arange(1, left.max(initial=0) + 1), side="right")
+        seen = [line[at[:n] + t] for t, n in enumerate(running)]
+        given = [self.emits[:, symbol] for symbol in seen]
+        ahead, scale = [], []
+        state = np.where(opens, self.first[:, None], self.usual[:, None])
+        for t, n in enumerate(running):
+            state = (state if t == 0 else self.moves.T @ state[:, :n]) * given[t]
+            scale.append(state.sum(0))
+            state = state / scale[t]
+            ahead.append(state)
+        moves, behind = np.zeros((states, states)), np.ones((states, 0))
+        for t in range(len(running) - 1, -1, -1):
+            behind = np.concatenate([behind, np.ones((states, running[t] - behind.shape[1]))], 1)
+            later = given[t] * behind / scale[t]
+            given[t] = ahead[t] * behind  # from here on, the states' odds given the whole piece
             if t:
-                later = emits[seen[t]] * behind / scale[t]
-                moves += ahead[t - 1].T @ (later * inside[t][:, None])
-                behind = later @ self.moves.T
-        flat, held = seen.ravel(), held.reshape(-1, states)
-        emitted = [np.bincount(flat, held[:, k], symbols + 1)[:symbols] for k in range(states)]
-        return np.concatenate([held[:len(text)][number == 0].sum(0), held.sum(0), (moves * self.moves).ravel(), *emitted])
+                moves += ahead[t - 1][:, :running[t]] @ later.T
+                behind = self.moves @ later
+        held, flat = np.concatenate(given, 1), np.concatenate(seen)
+        emitted = [np.bincount(flat, held[k], symbols) for k in range(states)]
+        return np.concatenate([given[0][:, opens].sum(1), held.sum(1), (moves * self.moves).ravel(), *emitted])
 
     def updated(self, counts: np.ndarray, shares: np.ndarray) -> Chain:
         """Parameters from expected counts; a little of the corpus's shares keeps every symbol possible."""
@@ -176,13 +182,12 @@ class Chain:
         size = np.diff(begin)
         order = np.argsort(-size, kind="stable")
         at, left = begin[:-1][order], size[order]
-        running = np.searchsorted(-left, -np.arange(1, left[0] + 1), side="right") if len(left) else []
-        total, emits = np.zeros(len(size)), np.ascontiguousarray(self.emits.T)
-        state = np.broadcast_to(self.first, (len(size), len(self.first)))
+        running = np.searchsorted(-left, -np.arange(1, left.max(initial=0) + 1), side="right").tolist()
+        total, state = np.zeros(len(size)), np.repeat(self.first[:, None], len(size), 1)
         for t, n in enumerate(running):
-            state = (state[:n] if t == 0 else state[:n] @ self.moves) * emits[line[at[:n] + t]]
-            scale = state.sum(1)
-            state = state / scale[:, None]
+            state = (state if t == 0 else self.moves.T @ state[:, :n]) * self.emits[:, line[at[:n] + t]]
+            scale = state.sum(0)
+            state = state / scale
             total[:n] += np.log(scale)
         out = np.empty(len(size))
         out[order] = total
@@ -246,22 +251,29 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
         end_at, end_known = find(head, np.array([END]))
         end = np.log10(((head_counts[end_at] if end_known[0] else np.zeros(1)) + SMOOTHING) / mass)[0]
         for batch in batches:
-            for part in slices(batch, text_col, 4 << 20):
+            lines, parts = [], []
+            for part in slices(batch, text_col):
                 line, begin, word, text = symbol_lines(part.column(text_col), own)
                 n = part.num_rows
                 at, known = find(head, word)
                 each = np.full(len(word), unseen)
                 each[known] = np.log10((head_counts[at[known]] + SMOOTHING) / mass)
                 symbol = line[np.arange(len(word)) + text]
-                shared_word = symbol >= len(own)
-                states = chain.log_likelihood(line, begin) / np.log(10) + np.bincount(text, within[symbol], n)
+                inside = within[symbol] + each * (symbol >= len(own))
                 rare = np.flatnonzero(~known) if not complete else np.zeros(0, np.int64)
-                tail = np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=n))]).astype(np.int32)
-                new = [pa.array(np.diff(begin)), pa.array(np.bincount(text, known, n).astype(np.int64) + int(end_known[0])),
-                       pa.array(np.bincount(text, each, n) + end),
-                       pa.array(states + np.bincount(text, each * shared_word, n)), pa.ListArray.from_arrays(tail, word[rare])]
-                rest = [part.column(c) for c in part.schema.names if c != text_col]
-                yield pa.RecordBatch.from_arrays([*rest, *new], names=[*[c for c in part.schema.names if c != text_col], *RESULT, "_tail"])
+                lines.append(line.astype(np.uint16))
+                parts.append((np.diff(begin), np.bincount(text, known, n).astype(np.int64) + int(end_known[0]),
+                              np.bincount(text, each, n) + end, np.bincount(text, inside, n), np.bincount(text[rare], minlength=n), word[rare]))
+            if not parts:
+                continue
+            # The texts of the whole batch advance together, which takes as many steps as its longest text has words.
+            n_tokens, n_known, base, inside, tails, rare = (np.concatenate(x) for x in zip(*parts))
+            states = chain.log_likelihood(np.concatenate(lines), np.concatenate([[0], np.cumsum(n_tokens)])) / np.log(10)
+            tails = np.concatenate([[0], np.cumsum(tails)]).astype(np.int32)
+            rest = [c for c in batch.schema.names if c != text_col]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in rest], pa.array(n_tokens), pa.array(n_known), pa.array(base), pa.array(states + inside),
+                 pa.ListArray.from_arrays(tails, rare)], names=[*rest, *RESULT, "_tail"])
 
     kinds = (T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType(), T.ArrayType(T.LongType()))
     fields = [f for f in docs.schema.fields if f.name != text_col]
