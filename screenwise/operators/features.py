@@ -33,20 +33,26 @@ SPLIT_FRACTIONS = (0.6, 0.5)
 
 # --- rare levels --------------------------------------------------------------
 
-def lump_rare(df: DataFrame, targets: dict[str, str] = LUMPING, share: float = 0.01) -> DataFrame:
-    """Levels held by strictly fewer than ``share`` of the non-null rows become ``other``.
+def rare_levels(df: DataFrame, columns: Sequence[str] = tuple(LUMPING), share: float = 0.01) -> DataFrame:
+    """``(column_name, level)`` of the levels that strictly fewer than ``share`` of a column's non-null rows hold."""
+    counts = materialize(to_long(df, [], columns, "column_name", "level").filter(F.col("level").isNotNull())
+                         .groupBy("column_name", "level").agg(F.count("*").alias("n")))
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
+    return materialize(counts.join(totals, "column_name").filter(F.col("n") < F.lit(share) * F.col("total")).select("column_name", "level"))
 
-    Level counts are one small aggregate per column; the rows are joined to
-    the rare levels, which are broadcast when their size allows.
-    """
-    out = df
+
+def lump_levels(df: DataFrame, rare: DataFrame, targets: dict[str, str] = LUMPING) -> DataFrame:
+    """Replace the listed levels of each column by its catch-all level."""
     for col, other in targets.items():
-        counts = materialize(df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n")))
-        total = counts.agg(F.sum("n").alias("total")).first()["total"] or 0
-        rare = counts.filter(F.col("n") < F.lit(share * total)).select(F.col(col).alias("_rare"))
+        listed = rare.filter(F.col("column_name") == col).select(F.col("level").alias("_rare"))
         lumped = F.when(F.col("_rare").isNotNull(), F.lit(other)).otherwise(F.col(col))
-        out = out.join(broadcast_if_small(rare), out[col] == F.col("_rare"), "left").withColumn(col, lumped).drop("_rare")
-    return out
+        df = df.join(broadcast_if_small(listed), df[col] == F.col("_rare"), "left").withColumn(col, lumped).drop("_rare")
+    return df
+
+
+def lump_rare(df: DataFrame, targets: dict[str, str] = LUMPING, share: float = 0.01) -> DataFrame:
+    """Levels held by strictly fewer than ``share`` of the non-null rows become the catch-all level."""
+    return lump_levels(df, rare_levels(df, list(targets), share), targets)
 
 
 # --- vocabularies ---------------------------------------------------------------

@@ -37,13 +37,19 @@ def fit_category_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     return FT.fit_levels(lumped(spark, base_dir), FT.LEVEL_COLUMNS)
 
 
-def split_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lumped clean records with their 60/20/20 split, written once and read back."""
+def split_table(records: DataFrame) -> DataFrame:
+    """Records with their 60/20/20 split, written once and read back."""
+    spark = records.sparkSession
     out = run_folder(spark, "split_records")
-    FT.stratified_split(lumped(spark, base_dir)).write.mode("errorifexists").parquet(out)
+    FT.stratified_split(records).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
+def split_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lumped clean records with their split."""
+    return split_table(lumped(spark, base_dir))
+
+
 def simple_imputed(records: DataFrame) -> DataFrame:
     fills = FT.fit_simple_imputer(records.filter(F.col("split") == "train"))
     return FT.apply_simple_imputer(records, fills)

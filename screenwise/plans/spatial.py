@@ -52,8 +52,8 @@ def crop_cells(spark: SparkSession, base_dir: str, pad: float = 1.0) -> DataFram
     return G.crop(_cells(spark, base_dir, box), box).select(*cols)
 
 
-def _pairs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    facilities = materialize(_facilities(spark, base_dir))
+def _pairs(spark: SparkSession, base_dir: str, facilities: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    facilities = materialize(_facilities(spark, base_dir) if facilities is None else facilities)
     sizes = G.cell_sizes(table(spark, base_dir, "raster_tiles"))
     box = _box(facilities, 1.0 + max((max(s) for s in sizes.values()), default=0.0))
     cells = _cells(spark, base_dir, box)
@@ -75,9 +75,9 @@ def nearest_exposure_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.nearest_sites(_facilities(spark, base_dir), table(spark, base_dir, "exposure_sites"))
 
 
-def catchment_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per located facility: 33 layer statistics and the nearest site's attributes."""
-    facilities, pairs = _pairs(spark, base_dir)
+def catchment_features(spark: SparkSession, base_dir: str, facilities: DataFrame | None = None) -> DataFrame:
+    """One row per located facility (default: all geocoded ones): 33 layer statistics and the nearest site's attributes."""
+    facilities, pairs = _pairs(spark, base_dir, facilities)
     wide = G.widen_layers(G.zonal_stats(facilities, pairs))
     nearest = G.nearest_sites(facilities, table(spark, base_dir, "exposure_sites")).drop("distance_deg")
     return facilities.join(wide, "site_code", "left").join(nearest, "site_code", "left").select(*FEATURE_COLUMNS)
@@ -102,20 +102,21 @@ def population_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.population_shares(catchment_features(spark, base_dir))
 
 
-def _active(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> DataFrame:
-    """Facilities named by at least one clean record; ``records`` saves cleaning them again."""
+def _active(spark: SparkSession, base_dir: str, records: DataFrame | None = None, features: DataFrame | None = None) -> DataFrame:
+    """Features of the facilities named by at least one clean record; what is at hand need not be made again."""
     records = clean(spark, base_dir) if records is None else records
     counts = materialize(records.groupBy("facility_name").agg(F.count("*").alias("records")))
-    return catchment_features(spark, base_dir).join(broadcast_if_small(counts), "facility_name", "inner")
+    features = catchment_features(spark, base_dir) if features is None else features
+    return features.join(broadcast_if_small(counts), "facility_name", "inner")
 
 
 def active_facilities(spark: SparkSession, base_dir: str) -> DataFrame:
     return _active(spark, base_dir).select("site_code", "facility_name", F.col("records").cast("bigint"))
 
 
-def _pca_input(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> DataFrame:
+def _pca_input(spark: SparkSession, base_dir: str, *at_hand: DataFrame) -> DataFrame:
     """Active facility features with the sex-age counts replaced by their shares of population."""
-    active = _active(spark, base_dir, records)
+    active = _active(spark, base_dir, *at_hand)
     shares = {g: F.when(F.col("pop") != 0, F.col(g) / F.col("pop")) for g in G.SEX_AGE_LAYERS}
     return materialize(active.drop("records").withColumns(shares))
 
@@ -132,8 +133,8 @@ def drop_constant_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return pca.constant_columns(frame, pca.numeric_candidates(frame))
 
 
-def _standardized(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
-    frame = _pca_input(spark, base_dir, records)
+def _standardized(spark: SparkSession, base_dir: str, *at_hand: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    frame = _pca_input(spark, base_dir, *at_hand)
     _, cols = _kept_columns(frame)
     return frame, materialize(pca.standardize(frame, cols)), cols
 
@@ -146,9 +147,9 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return long.select("site_code", "p.column_name", "p.z")
 
 
-def component_table(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> DataFrame:
-    """Components of every active facility, by the clean ``records`` where they are at hand."""
-    frame, z, cols = _standardized(spark, base_dir, records)
+def component_table(spark: SparkSession, base_dir: str, *at_hand: DataFrame) -> DataFrame:
+    """Components of every active facility, from the clean records and facility features where they are at hand."""
+    frame, z, cols = _standardized(spark, base_dir, *at_hand)
     loadings, _, _ = pca.fit_components(z, cols, 10)
     scores = pca.component_scores(z, cols, loadings, 10)
     ident = frame.select("site_code", "facility_name", "lon", "lat")
