@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from screenwise.context import materialize
 from screenwise.operators.joins import broadcast_if_small
-from screenwise.operators.trees import Node, TreeEnsemble, _preorder
+from screenwise.operators.trees import FIRST_DIGIT, Node, TreeEnsemble, _preorder
 
 
 # --- TreeSHAP path algebra ---------------------------------------------------------
@@ -74,10 +74,12 @@ def _unwound_sum(path, index):
     return total * (depth + 1)
 
 
-def tree_shap(root: Node, hot: dict[int, int], feature_index: dict[str, int], n_features: int) -> np.ndarray:
+def tree_shap(model: TreeEnsemble, root: Node, hot: dict[int, int]) -> np.ndarray:
     """Shapley values of one tree for a record whose entered child at each inner
     node is ``hot[node_id]`` (1-based; 0 when no child holds)."""
-    phi = np.zeros(n_features)
+    if any(len(model.tested(n)) > 1 for n in inner_nodes(root)):
+        return joint_shap(model, root, hot)
+    phi = np.zeros(len(model.features))
 
     def leaf(value, path):
         for i in range(1, len(path)):
@@ -92,48 +94,88 @@ def tree_shap(root: Node, hot: dict[int, int], feature_index: dict[str, int], n_
         if not node.children:
             leaf(node.score, path)
             return
-        f = node.split_feature
-        if f is None:
-            recurse(node.children[0], path, 1.0, 1.0, None)
+        tested, h = model.tested(node), hot[node.node_id]
+        if not tested:
+            if h:
+                recurse(node.children[h - 1], path, 1.0, 1.0, None)
+            else:
+                leaf(node.score, path)
             return
-        d = feature_index[f]
+        d = tested[0]
         iz, io = 1.0, 1.0
         for k in range(1, len(path)):
             if path[k][0] == d:
                 iz, io = path[k][1], path[k][2]
                 path = _unwind(path, k)
                 break
-        h = hot[node.node_id]
-        covered = 0.0
-        for i, c in enumerate(node.children, start=1):
-            frac = c.cover / node.cover if node.cover else 0.0
-            covered += frac
-            if i == h:
-                recurse(c, path, iz * frac, io, d)
-            elif frac > 0:
-                recurse(c, path, iz * frac, 0.0, d)
-        rest = 1.0 - covered
-        if h == 0:
-            leaf_path = _extend(path, iz * rest, io, d)
-            leaf(node.score, leaf_path)
-        elif rest > 0:
-            leaf_path = _extend(path, iz * rest, 0.0, d)
-            leaf(node.score, leaf_path)
+        for child, share, entered in branches(node, h):
+            if entered or share > 0:
+                step = iz * share, io if entered else 0.0, d
+                if child is None:
+                    leaf(node.score, _extend(path, *step))
+                else:
+                    recurse(child, path, *step)
 
     recurse(root, [], 1.0, 1.0, None)
     return phi
 
 
-def expected_value(node: Node) -> float:
-    """E(node, empty set): cover-weighted mean of the subtree; the remainder takes the node's score."""
+def branches(node: Node, hot: int) -> list[tuple[Node | None, float, bool]]:
+    """Ways on from a node: each child and stopping there (None), with its share of the cover and whether the record takes it."""
+    shares = [c.cover / node.cover if node.cover else 0.0 for c in node.children]
+    ways = [(c, share, i == hot) for i, (c, share) in enumerate(zip(node.children, shares), start=1)]
+    return [*ways, (None, 1.0 - sum(shares), hot == 0)]
+
+
+def joint_shap(model: TreeEnsemble, root: Node, hot: dict[int, int]) -> np.ndarray:
+    """Shapley values of a tree with nodes whose children test several features.
+
+    Such a node is decided only when all of them are known. A leaf's part of
+    the value is then a sum of terms, each of which needs one set of features
+    and is shared equally among them. The terms double with every such node on
+    a path, so this serves trees that are not deep.
+    """
+    phi = np.zeros(len(model.features))
+
+    def leaf(value: float, terms: dict[frozenset, float]) -> None:
+        for needed, weight in terms.items():
+            for f in needed:
+                phi[f] += weight * value / len(needed)
+
+    def recurse(node: Node, terms: dict[frozenset, float]) -> None:
+        if not node.children:
+            leaf(node.score, terms)
+            return
+        tested = frozenset(model.tested(node))
+        for child, share, entered in branches(node, hot[node.node_id]):
+            if not tested:
+                share = float(entered)
+            if not entered and not share:
+                continue
+            after: dict[frozenset, float] = {}
+            for needed, weight in terms.items():
+                after[needed] = after.get(needed, 0.0) + weight * share
+                after[needed | tested] = after.get(needed | tested, 0.0) + weight * (entered - share)
+            if child is None:
+                leaf(node.score, after)
+            else:
+                recurse(child, after)
+
+    recurse(root, {frozenset(): 1.0})
+    return phi
+
+
+def expected_value(model: TreeEnsemble, node: Node) -> float:
+    """E(node, empty set): cover-weighted mean of the subtree; the remainder takes the node's score.
+
+    Where no child tests a model feature, the first one without a condition is followed.
+    """
     if not node.children:
         return node.score
-    total, covered = 0.0, 0.0
-    for c in node.children:
-        frac = c.cover / node.cover if node.cover else 0.0
-        covered += frac
-        total += frac * expected_value(c)
-    return total + (1.0 - covered) * node.score
+    if not model.tested(node):
+        always = next((c for c in node.children if c.op == "true"), None)
+        return node.score if always is None else expected_value(model, always)
+    return sum(share * (node.score if child is None else expected_value(model, child)) for child, share, _ in branches(node, 0))
 
 
 def inner_nodes(root: Node) -> list[Node]:
@@ -141,12 +183,11 @@ def inner_nodes(root: Node) -> list[Node]:
 
 
 def decode_signature(root: Node, signature: str) -> dict[int, int]:
-    digits = "0123456789abcdefghijklmnopqrstuvwxyz"
-    return {n.node_id: digits.index(ch) for n, ch in zip(inner_nodes(root), signature)}
+    return {n.node_id: ord(ch) - FIRST_DIGIT for n, ch in zip(inner_nodes(root), signature)}
 
 
 def bias(model: TreeEnsemble) -> float:
-    return float(sum(expected_value(r) for r in model.roots))
+    return float(sum(expected_value(model, r) for r in model.roots))
 
 
 # --- Spark plumbing ------------------------------------------------------------------
@@ -177,31 +218,22 @@ def _long(sums: DataFrame, model: TreeEnsemble, key: str, name: str, bias_value:
     )
 
 
-def require_regular(model: TreeEnsemble) -> None:
-    """Exact contributions need every split to test one listed feature."""
-    if model.irregular:
-        raise ValueError("the ensemble cannot be explained: " + "; ".join(model.irregular[:5]))
-
-
 def shap_wide(records: DataFrame, model: TreeEnsemble, key: str = "record_id", keep_inputs: bool = False) -> DataFrame:
-    require_regular(model)
-    n = len(model.features)
     # The path signatures feed both the distinct-path table and the join back;
     # they are computed once and checkpointed.
     per_tree = materialize(_per_tree_table(records, model, "signature", key, keep_inputs))
     distinct = per_tree.select("tree_idx", "code").distinct()
     roots = model.roots
-    index = model.feature_index
 
     def explain(batches):
         for pdf in batches:
             values = [
-                tree_shap(roots[int(t)], decode_signature(roots[int(t)], s), index, n).tolist()
+                tree_shap(model, roots[int(t)], decode_signature(roots[int(t)], s)).tolist()
                 for t, s in zip(pdf["tree_idx"], pdf["code"])
             ]
             yield pd.DataFrame({"tree_idx": pdf["tree_idx"], "code": pdf["code"], "phi": values})
 
-    table = distinct.mapInPandas(explain, "tree_idx int, code string, phi array<double>")
+    table = materialize(distinct.mapInPandas(explain, "tree_idx int, code string, phi array<double>"))
     return _wide(per_tree, table, model, key, keep_inputs)
 
 
@@ -212,28 +244,27 @@ def shap_values(records: DataFrame, model: TreeEnsemble, key: str = "record_id")
 
 def path_contribution_table(model: TreeEnsemble) -> list[tuple[int, int, list[float]]]:
     """For every node as a possible end of a decision path: the credited changes per feature."""
-    require_regular(model)
-    n = len(model.features)
     rows = []
-    for t, root in enumerate(model.roots):
-        def walk(node: Node, acc: np.ndarray):
-            e_node = expected_value(node)
-            f = node.split_feature
-            end = acc
-            if node.children and f is not None:
-                # A walk that stops here (no child's predicate holds because
-                # the tested input is missing) outputs this node's score, not
-                # its expected value: the difference goes to that input.
-                end = acc.copy()
-                end[model.feature_index[f]] += node.score - e_node
-            rows.append((t, node.node_id, end.tolist()))
-            for c in node.children:
-                nxt = acc.copy()
-                tested = c.feature if c.op != "true" else f
-                if tested is not None:
-                    nxt[model.feature_index[tested]] += expected_value(c) - e_node
-                walk(c, nxt)
-        walk(root, np.zeros(n))
+
+    def walk(tree: int, node: Node, credits: np.ndarray) -> None:
+        expected, tested = expected_value(model, node), model.tested(node)
+
+        def credited(feature: int | None, change: float) -> np.ndarray:
+            out = credits.copy()
+            if feature is not None:
+                out[feature] += change
+            return out
+
+        first = tested[0] if tested else None
+        # A walk that stops here outputs this node's score, not its expected value.
+        end = credited(first, node.score - expected) if node.children else credits
+        rows.append((tree, node.node_id, end.tolist()))
+        for c in node.children:
+            named = model.feature_index.get(c.feature, first) if c.op != "true" else first
+            walk(tree, c, credited(named, expected_value(model, c) - expected))
+
+    for tree, root in enumerate(model.roots):
+        walk(tree, root, np.zeros(len(model.features)))
     return rows
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUPPORTED_OPS = ("true", "lessThan", "greaterOrEqual")
-MAX_NODES = 200_000
 
 
 @dataclass
@@ -40,14 +39,6 @@ class Node:
     cover: float
     children: list["Node"] = field(default_factory=list)
 
-    @property
-    def split_feature(self) -> str | None:
-        """The feature that this node's non-``true`` children test, if any."""
-        for c in self.children:
-            if c.op != "true":
-                return c.feature
-        return None
-
 
 @dataclass
 class FeatureSpec:
@@ -72,18 +63,8 @@ class TreeEnsemble:
                 roots.append(n)
             elif n.parent_id in by_id:
                 by_id[n.parent_id].children.append(n)
-        # Irregularities that scoring tolerates but exact explanations cannot:
-        # a comparison without a feature or value, or with a feature the model
-        # does not list, reads a missing input and is never entered.
-        self.irregular: list[str] = []
         for n in nodes:
             n.children.sort(key=lambda c: (c.position, c.node_id))
-            tested = {c.feature for c in n.children if c.op != "true"}
-            if len(tested) > 1:
-                self.irregular.append(f"children of node {n.node_id} test several features")
-            for c in n.children:
-                if c.op != "true" and not self.compares_known_input(c):
-                    self.irregular.append(f"node {c.node_id} compares a missing input")
         self.roots = sorted(roots, key=lambda r: r.tree)
         self.nodes = by_id
 
@@ -91,10 +72,7 @@ class TreeEnsemble:
 
     @classmethod
     def from_tables(cls, tree_nodes: DataFrame, model_features: DataFrame) -> "TreeEnsemble":
-        """Read a (small, fixed-size) model from its two tables."""
-        node_rows = tree_nodes.limit(MAX_NODES + 1).collect()
-        if len(node_rows) > MAX_NODES:
-            raise ValueError(f"tree ensemble has more than {MAX_NODES} nodes")
+        """Read a model from its two tables; a model is compiled into the query, so its nodes come to the driver."""
         nodes = [
             Node(
                 int(r["node_id"]), int(r["tree"]),
@@ -103,7 +81,7 @@ class TreeEnsemble:
                 None if r["value"] is None else float(r["value"]),
                 float(r["score"]), float(r["cover"]),
             )
-            for r in node_rows
+            for r in tree_nodes.collect()
         ]
         feats = [
             FeatureSpec(r["feature"], int(r["position"]), r["source_column"], r["level"])
@@ -151,6 +129,11 @@ class TreeEnsemble:
 
     # -- SQL generation --------------------------------------------------------
 
+    def tested(self, node: Node) -> list[int]:
+        """Numbers of the model features that the comparisons of a node's children name, in child order."""
+        named = [self.feature_index[c.feature] for c in node.children if c.op != "true" and c.feature in self.feature_index]
+        return list(dict.fromkeys(named))
+
     def compares_known_input(self, node: Node) -> bool:
         return node.feature is not None and node.value is not None and node.feature in self.feature_index
 
@@ -187,7 +170,7 @@ class TreeEnsemble:
             branches = " ".join(
                 f"WHEN {self._predicate(c)} THEN '{_digit(i)}'" for i, c in enumerate(node.children, 1)
             )
-            parts.append(f"CASE {branches} ELSE '0' END")
+            parts.append(f"CASE {branches} ELSE '{_digit(0)}' END")
         if not parts:
             return "''"
         return "concat(" + ", ".join(parts) + ")"
@@ -195,10 +178,10 @@ class TreeEnsemble:
     def margin_column(self) -> Column:
         """Sum of tree outputs over a frame that carries the ``_f`` inputs.
 
-        The per-tree CASE expressions are elements of one array, which the
-        code generator compiles into separate methods; a flat sum of dozens of
-        nested CASEs would exceed the JVM's 64 KB method limit and drop the
-        stage out of whole-stage codegen.
+        The per-tree CASE expressions are elements of one array. The whole
+        exceeds the JVM's 64 KB method limit either way, so this stage runs
+        outside whole-stage codegen; a flat sum of the CASEs took about twice
+        as long.
         """
         if not self.roots:
             return F.lit(0.0)
@@ -234,11 +217,12 @@ def _preorder(node: Node):
         yield from _preorder(c)
 
 
+#: Child numbers are written as single characters from here on, which leaves room for over 50,000 children.
+FIRST_DIGIT = 0x100
+
+
 def _digit(i: int) -> str:
-    alphabet = "0123456789abcdefghijklmnopqrstuvwxyz"
-    if i >= len(alphabet):
-        raise ValueError("a node has too many children for a one-character signature")
-    return alphabet[i]
+    return chr(FIRST_DIGIT + i)
 
 
 def _double(v: float) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from screenwise.operators import shap as H
@@ -24,38 +25,51 @@ NODES = [
     (8, 1, 6, 1, "parity", "greaterOrEqual", 2.0, 0.6, 25),
 ]
 
+# A node whose children test several features, comparisons without a feature or value, and one that no row reaches.
+MIXED = [
+    (1, 0, None, 0, None, "true", None, 0.2, 100),
+    (2, 0, 1, 0, "age", "lessThan", 30.0, 0.4, 50),
+    (3, 0, 1, 1, "months", "lessThan", 6.0, -0.2, 30),
+    (4, 0, 1, 2, None, "true", None, 0.7, 15),
+    (5, 0, 2, 0, "parity", "lessThan", 2.0, 0.9, 20),
+    (6, 0, 2, 1, "age", "lessThan", 20.0, 0.1, 0),
+    (7, 0, 3, 0, None, "lessThan", 6.0, 5.0, 10),
+    (8, 0, 3, 1, None, "true", None, 0.3, 10),
+    (9, 0, 4, 0, "parity", "lessThan", None, 5.0, 5),
+    (10, 0, 6, 0, "months", "lessThan", 3.0, 2.0, 0),
+]
+
 
-def _model():
-    return TreeEnsemble([Node(*n[:8], float(n[8])) for n in NODES], list(FEATURES))
+def _model(nodes=NODES):
+    return TreeEnsemble([Node(*n[:8], float(n[8])) for n in nodes], list(FEATURES))
 
 
-def _value(x: dict, subset: set) -> float:
+def _value(x: dict, subset: set, nodes=NODES) -> float:
     kids: dict = {}
-    for n in NODES:
+    for n in nodes:
         kids.setdefault(n[2], []).append(n)
 
     def holds(c):
         v = x.get(c[4])
-        return c[5] == "true" or (v is not None and ((c[5] == "lessThan" and v < c[6]) or (c[5] == "greaterOrEqual" and v >= c[6])))
+        return c[5] == "true" or (v is not None and c[6] is not None and ((c[5] == "lessThan" and v < c[6]) or (c[5] == "greaterOrEqual" and v >= c[6])))
 
     def e(node):
         children = sorted(kids.get(node[0], []), key=lambda c: c[3])
         if not children:
             return node[7]
-        tested = {c[4] for c in children if c[5] != "true"}
-        f = next(iter(tested)) if tested else None
-        if f is None or f in subset:
+        tested = {c[4] for c in children if c[5] != "true" and c[4]}
+        if tested <= subset:
             for c in children:
                 if holds(c):
                     return e(c)
             return node[7]
-        ratios = [c[8] / node[8] for c in children]
+        ratios = [c[8] / node[8] if node[8] else 0.0 for c in children]
         return sum(r * e(c) for r, c in zip(ratios, children)) + (1 - sum(ratios)) * node[7]
 
-    return sum(e(n) for n in NODES if n[2] is None)
+    return sum(e(n) for n in nodes if n[2] is None)
 
 
-def _shapley(x: dict) -> dict:
+def _shapley(x: dict, nodes) -> dict:
     names = [f.feature for f in FEATURES]
     p = len(names)
     out = {}
@@ -65,31 +79,33 @@ def _shapley(x: dict) -> dict:
         for k in range(p):
             for sub in itertools.combinations(others, k):
                 w = math.factorial(k) * math.factorial(p - k - 1) / math.factorial(p)
-                total += w * (_value(x, set(sub) | {f}) - _value(x, set(sub)))
+                total += w * (_value(x, set(sub) | {f}, nodes) - _value(x, set(sub), nodes))
         out[f] = total
     return out
 
 
-def test_shap_matches_enumeration(spark):
-    rows = [(1, 25, 3, 1), (2, 40, 10, 3), (3, None, 2, 2), (4, 29, None, None)]
+@pytest.mark.parametrize("nodes", [NODES, MIXED])
+def test_shap_matches_enumeration(spark, nodes):
+    rows = [(1, 25, 3, 1), (2, 40, 10, 3), (3, None, 2, 2), (4, 29, None, None), (5, 15, 2, 5)]
     df = spark.createDataFrame(rows, "record_id long, age int, months int, parity int")
-    model = _model()
+    model = _model(nodes)
     got = {(r["record_id"], r["feature"]): (r["shap"], r["bias"]) for r in H.shap_values(df, model).collect()}
     margins = {r["record_id"]: r["margin"] for r in model.score(df).collect()}
     for rid, age, months, parity in rows:
         x = {"age": age, "months": months, "parity": parity}
-        want = _shapley(x)
+        want = _shapley(x, nodes)
         for f, v in want.items():
             assert math.isclose(got[(rid, f)][0], v, abs_tol=1e-9), (rid, f)
         bias = got[(rid, "age")][1]
-        assert math.isclose(bias, _value(x, set()), abs_tol=1e-9)
+        assert math.isclose(bias, _value(x, set(), nodes), abs_tol=1e-9)
         assert math.isclose(bias + sum(want.values()), margins[rid], abs_tol=1e-9)
 
 
-def test_path_contributions_add_up(spark):
+@pytest.mark.parametrize("nodes", [NODES, MIXED])
+def test_path_contributions_add_up(spark, nodes):
     rows = [(1, 25, 3, 1), (2, 40, 10, 3), (3, None, 2, 2)]
     df = spark.createDataFrame(rows, "record_id long, age int, months int, parity int")
-    model = _model()
+    model = _model(nodes)
     sums = H.path_contributions(df, model).groupBy("record_id").agg(
         (F.sum("contribution") + F.first("bias")).alias("total")
     )
