@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from screenwise.llm import (
     byte_bpe, language_id, markov_lm, mixing, ngram_join, page_wrappers, partition_search, quantized_dedup, secret_scan,
     toxicity)
-from screenwise.operators.joins import broadcast_if_small
+
+#: Labelled documents that the toxicity classifier learns from, at most about.
+LABELLED_ROWS = 20_000
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -50,8 +52,9 @@ def fold(folds: int) -> Column:
 def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside fold 1 of 3."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
-    labels = table(spark, base_dir, "labels").select("doc_id", "toxic").filter(fold(3) != 1)
-    model = toxicity.fit(docs.join(broadcast_if_small(labels), "doc_id"))
+    labels = table(spark, base_dir, "labels").select("doc_id", "toxic").filter((fold(3) != 1) & F.col("toxic").isNotNull())
+    labels = toxicity.bounded_sample(labels, "doc_id", LABELLED_ROWS)
+    model = toxicity.fit(docs.join(F.broadcast(labels), "doc_id"), max_rows=LABELLED_ROWS)
     held_out = docs.withColumn("held_out", F.coalesce(fold(3) == 1, F.lit(False)))
     return toxicity.score(held_out, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

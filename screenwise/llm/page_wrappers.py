@@ -2,7 +2,7 @@
 
 A page becomes a stream of text blocks, each named by the elements it lies in.
 The streams of a host are aligned one after the other into a wrapper, a regular
-expression without unions: adjacent repeats become a repeated group, blocks
+expression without unions: blocks that come again become repeated ones, blocks
 that some pages lack become optional, and texts that differ become slots. Each
 task folds the pages it reads into one wrapper per host; these partial wrappers
 are then merged in two steps, so a popular host's pages never meet in one task.
@@ -216,20 +216,13 @@ def joined(a: Node, b: Node) -> Node:
 
 
 def folded(nodes: list[Node]) -> list[Node]:
-    """Adjacent repeats of one to three blocks as one repeated group."""
-    for period in (1, 2, 3):
-        out: list[Node] = []
-        for node in nodes:
-            out.append(node)
-            if len(out) >= 2 * period and all(out[-k].path == out[-k - period].path for k in range(1, period + 1)):
-                again = out[-period:]
-                del out[-period:]
-                for k, more in enumerate(again):
-                    old = out[k - period]
-                    out[k - period] = Node(old.path, max(old.pages, more.pages), old.share + more.share, True,
-                                           old.text if old.text == more.text else None)
-        nodes = out
-    return nodes
+    """Blocks that come again, at once or after others of their group, as one repeated block at their first place."""
+    out: dict[str, Node] = {}
+    for node in nodes:
+        old = out.get(node.path)
+        out[node.path] = node if old is None else Node(
+            node.path, max(old.pages, node.pages), old.share + node.share, True, old.text if old.text == node.text else None)
+    return list(out.values())
 
 
 def main_text(page: str, main: str | None) -> str:

@@ -92,6 +92,12 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.
     return text[new], found[new]
 
 
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of the rows, drawn by a hash of ``key``; all of them if there are no more."""
+    share = min(1.0, max_rows / max(rows.count(), 1))
+    return rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < share * (1 << 40))
+
+
 def choose_features(labelled: DataFrame, share: float, max_features: int, least_texts: int) -> np.ndarray:
     """Hashes of the features whose frequency differs most between the classes, by their standard score."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +149,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
     """Train on rows with a text and a 0/1 label."""
     rows = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    total = rows.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    sample = rows.filter(draw < min(1.0, max_rows / max(total, 1)))
+    sample = bounded_sample(rows, "text", max_rows)
     share = sample.agg(F.avg("label")).first()[0]
     if share is None or not 0 < share < 1:
         return Model(bias=float(np.log(((share or 0) + 1e-6) / (1 - (share or 0) + 1e-6))))
