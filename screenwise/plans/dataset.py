@@ -173,13 +173,12 @@ def build_training_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     data = attach_components(data, component_table(spark, base_dir, records))
     out = run_folder(spark, "training_dataset")
     data.write.mode("errorifexists").partitionBy("variant", "split").parquet(out)
-    return spark.read.parquet(out)
-
-
-def load_dataset(spark: SparkSession, path: str, variant: str, split: str | None = None) -> DataFrame:
-    """Read one variant (and optionally one split) of a published dataset; partition pruning
-    reads only the matching folders."""
-    df = spark.read.parquet(path).filter(F.col("variant") == variant)
-    return df if split is None else df.filter(F.col("split") == split)
+    return load_dataset(spark, out)
 
 
+def load_dataset(spark: SparkSession, path: str, variant: str | None = None, split: str | None = None) -> DataFrame:
+    """Read a published dataset, or one variant or split of it; partition pruning reads only the matching folders."""
+    df = spark.read.parquet(path)
+    for column, value in (("variant", variant), ("split", split)):
+        df = df if value is None else df.filter(F.col(column) == value)
+    return df

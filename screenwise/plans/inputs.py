@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from screenwise import profiles as P
 from screenwise.context import materialize
+from screenwise.functions.text import binary_label
 from screenwise.operators.clean import DEFAULT_AS_OF, clean_records
 from screenwise.operators.features import stratified_split
 from screenwise.operators.trees import TreeEnsemble
@@ -34,7 +35,7 @@ def ensemble(spark: SparkSession, base_dir: str) -> TreeEnsemble:
 
 def score_records(records: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Clean records with ``label``, ``margin`` and ``score``."""
-    with_label = records.withColumn("label", (F.col("result") == "Positive").cast("int"))
+    with_label = records.withColumn("label", binary_label("result"))
     return model.score(with_label)
 
 

@@ -14,6 +14,10 @@ from screenwise.operators.features import CATEGORY_COLUMNS, LUMPING, lump_rare
 from screenwise.plans.inputs import clean, table
 
 
+#: Most files that a county's clean records are written to.
+FILES_PER_COUNTY = 16
+
+
 def clean_test_records(spark: SparkSession, base_dir: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
     """Clean the raw extract (county profile); publish it partitioned by county.
 
@@ -24,8 +28,10 @@ def clean_test_records(spark: SparkSession, base_dir: str, as_of: str = C.DEFAUL
     raw = table(spark, base_dir, "test_records")
     records = C.clean_records(raw, P.COUNTY, as_of)
     out = run_folder(spark, "clean_records")
+    # Each county's rows go to a few tasks, so that it gets a few files and not one from every task.
     (
         records.withColumn("county_part", F.coalesce(F.col("county"), F.lit("")))
+        .repartition("county_part", F.pmod(F.xxhash64("record_id"), F.lit(FILES_PER_COUNTY)))
         .write.mode("errorifexists")
         .partitionBy("county_part")
         .parquet(out)

@@ -1,12 +1,13 @@
-"""Cleaning and recode rules of the three pipeline generations, as data.
+"""Cleaning and recode rules, as data.
 
 * ``county``   - the maintained pipeline (default): year-month-day dates,
   learned levels, TB-screened records only.
 * ``national`` - the national monitoring rules: month-day-year dates, or else
   year-month-day ones, fewer recodes, no TB or self-test filter, the patient
   key kept.
-* ``research`` - the first single-county study; it cleans like ``county`` but
-  scores against fixed level lists.
+* ``quarter``  - a new quarter of the national extract, ready for the model:
+  national rules, month-day-year dates only, marital status as the model
+  spells it.
 
 Substring rules deliberately over-match (``fishermen`` contains ``men``); the
 rule lists below are the published ones and are kept as they are.
@@ -14,7 +15,7 @@ rule lists below are the published ones and are kept as they are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from screenwise.functions.recode import Rule, has, is_, is_lower, missing
 
@@ -119,24 +120,6 @@ REQUEST_RECODES = {
     "strategy": ({"NP": "Other", "HP": "Other", "PNS": "Other"}),
 }
 
-# Fixed level lists of the research profile, in model order.
-RESEARCH_LEVELS = {
-    "result": ["Negative", "Positive"],
-    "gender": ["Male", "Female"],
-    "disabled": ["Disabled", "Not Disabled"],
-    "marital_status": ["Married", "Minor", "Divorced", "Widowed", "Polygamous"],
-    "key_population": ["GP", "SW", "MSM", "OtherKP"],
-    "ever_tested": ["Yes", "No"],
-    "self_tested": ["Yes", "No"],
-    "tested_as": ["Individual", "Couple"],
-    "tb_screening": ["No Presumed TB", "Presumed TB"],
-    "entry_point": ["MTC", "OPD", "IPD", "MOBILE", "VCT", "PEDS", "HB", "Other"],
-    "strategy": ["VCT", "MOBILE", "HB"],
-    "test_month": [str(m) for m in range(1, 13)],
-    "test_weekday": [str(d) for d in range(1, 8)],
-}
-
-
 @dataclass(frozen=True)
 class Profile:
     """Which rules a cleaning run applies."""
@@ -159,11 +142,9 @@ class Profile:
     entry_point: tuple = tuple(ENTRY_POINT)
     strategy: tuple = tuple(STRATEGY)
     tb_screening: tuple = tuple(TB_SCREENING)
-    levels: dict = field(default_factory=dict)
 
 
 COUNTY = Profile(name="county")
-RESEARCH = Profile(name="research", levels=RESEARCH_LEVELS)
 NATIONAL = Profile(
     name="national",
     date_order="mdy|ymd",
@@ -184,4 +165,4 @@ NATIONAL = Profile(
 MARITAL_STATUS_QUARTER = [Rule(rule.result.title(), rule.any_of) for rule in MARITAL_STATUS_NATIONAL]
 QUARTER = replace(NATIONAL, name="quarter", date_order="mdy", marital_status=tuple(MARITAL_STATUS_QUARTER))
 
-PROFILES = {p.name: p for p in (COUNTY, RESEARCH, NATIONAL, QUARTER)}
+PROFILES = {p.name: p for p in (COUNTY, NATIONAL, QUARTER)}

@@ -1,4 +1,4 @@
-"""Readers for the input tables and for raw CSV extracts."""
+"""Readers for the input tables, and storage of raw CSV extracts."""
 
 from __future__ import annotations
 
@@ -24,33 +24,24 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_extract(spark: SparkSession, path: str, id_column: str = "record_id") -> DataFrame:
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV extract with every field as text.
 
     Spark reads an empty CSV field as null; the extracts distinguish empty
     text from the missing marker ``NA``, so nulls become ``""`` and ``"NA"``
-    becomes null. A missing ``record_id`` is assigned from a stable hash of
-    the whole row, so copies of a row keep one id.
+    becomes null.
     """
     df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    text_cols = [c for c in df.columns]
-    fixed = df.select(
-        *[
-            F.when(F.coalesce(F.col(c), F.lit("")) == F.lit("NA"), F.lit(None).cast("string"))
-            .otherwise(F.coalesce(F.col(c), F.lit("")))
-            .alias(c)
-            for c in text_cols
-        ]
-    )
-    if id_column not in fixed.columns:
-        fixed = fixed.withColumn(id_column, F.xxhash64(*[F.col(c) for c in text_cols]))
-    else:
-        fixed = fixed.withColumn(id_column, F.col(id_column).cast("bigint"))
-    return fixed
-
-
-def read_points(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read located rows (``lon``, ``lat`` and attributes) from Parquet or headed CSV."""
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    return spark.read.format(fmt).load(path)
+    return df.select(*[F.nullif(F.coalesce(F.col(c), F.lit("")), F.lit("NA")).alias(c) for c in df.columns])
+
+
+def ingest_extract(spark: SparkSession, path: str, out: str, id_column: str = "record_id") -> DataFrame:
+    """Store a CSV extract as Parquet in the new folder ``out``, each row with an id.
+
+    An extract that brings no ids gets them here, once: two tests with equal
+    fields stay two records, and later reads see the same ids.
+    """
+    rows = read_extract(spark, path)
+    given = F.col(id_column).cast("bigint") if id_column in rows.columns else F.monotonically_increasing_id()
+    rows.withColumn(id_column, given).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
