@@ -67,3 +67,18 @@ def test_every_record_gets_one_facility(spark):
     got = {r["record_id"]: r["pc1"] for r in attach_components(records, comps).collect()}
     assert got == {1: 7.0, 2: 3.0, 3: 3.0, 4: 3.0, 5: 5.0, 6: None, 7: None}
     assert attach_components(records, comps).count() == 7
+
+
+def test_facility_components_are_computed_once(spark):
+    """The size checks and joins read the stored components instead of computing them again."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    comps = spark.createDataFrame([("A", s, 34.0, 0.0, *[float(s)] * 10) for s in range(5)], ["facility_name", "site_code", "lon", "lat", *PC_COLUMNS])
+    records = spark.createDataFrame([(1, "A", "3")], "record_id long, facility_name string, site_code string")
+    assert attach_components(records, comps.mapInArrow(counted, comps.schema)).first()["pc1"] == 3.0
+    assert seen.value == 5
