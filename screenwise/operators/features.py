@@ -93,17 +93,6 @@ def apply_levels(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     return df.withColumns(cols)
 
 
-def one_hot_columns(levels: dict[str, list[str]], drop_first: bool = False) -> dict[str, Column]:
-    """``column=level`` indicator columns; a null (or unlisted) value makes all of its indicators null."""
-    cols: dict[str, Column] = {}
-    for col, lv in levels.items():
-        src = F.col(col).cast("string")
-        use = lv[1:] if drop_first else lv
-        for level in use:
-            cols[f"{col}={level}"] = F.when(src.isin(lv), (src == F.lit(level)).cast("double"))
-    return cols
-
-
 # --- stratified split --------------------------------------------------------------
 
 def split_hash(key: Column | str, seed: int = SPLIT_SEED) -> Column:

@@ -164,5 +164,3 @@ NATIONAL = Profile(
 # A new quarter as the national extract delivers it: national rules, with marital status in the model's spelling.
 MARITAL_STATUS_QUARTER = [Rule(rule.result.title(), rule.any_of) for rule in MARITAL_STATUS_NATIONAL]
 QUARTER = replace(NATIONAL, name="quarter", date_order="mdy", marital_status=tuple(MARITAL_STATUS_QUARTER))
-
-PROFILES = {p.name: p for p in (COUNTY, NATIONAL, QUARTER)}
