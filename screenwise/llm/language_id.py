@@ -24,7 +24,6 @@ import io
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -148,13 +147,13 @@ def train_models(labelled: DataFrame, text_col: str, label_col: str) -> dict[str
                         yield pa.RecordBatch.from_arrays([pa.array([label] * len(keys), pa.string()), pa.array(keys), pa.array(counts)],
                                                          names=["label", "key", "count"])
 
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        model = fit_kneser_ney(rows["key"].to_numpy(), rows["count"].to_numpy())
-        return pd.DataFrame({"label": rows["label"].iloc[:1], "model": [_pack(model)]})
+    def fit(rows: pa.Table) -> pa.Table:
+        model = fit_kneser_ney(rows.column("key").to_numpy(), rows.column("count").to_numpy())
+        return pa.table({"label": rows.column("label")[:1], "model": pa.array([_pack(model)], pa.binary())})
 
     pairs = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label"))
     counts = pairs.mapInArrow(count, "label string, key long, count long").groupBy("label", "key").agg(F.sum("count").alias("count"))
-    return {r["label"]: r["model"] for r in counts.groupBy("label").applyInPandas(fit, "label string, model binary").collect()}
+    return {r["label"]: r["model"] for r in counts.groupBy("label").applyInArrow(fit, "label string, model binary").collect()}
 
 
 def identify(docs: DataFrame, models: dict[str, bytes], limits: dict[str, float], text_col: str = "text",

@@ -30,7 +30,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -254,16 +253,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(list(known), pa.string()), pa.array([w.to_json() for w in known.values()], pa.string())],
                                          names=["host", "wrapper"])
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+    def merge(rows: pa.Table) -> pa.Table:
         whole = Wrapper()
-        for stored in sorted(rows["wrapper"]):
+        for stored in sorted(rows.column("wrapper").to_pylist()):
             whole = whole.merged(Wrapper.from_json(stored))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [whole.to_json()], "main": [whole.main_element()]})
+        return pa.table({"host": rows.column("host")[:1], "wrapper": [whole.to_json()], "main": [whole.main_element()]})
 
     kind = "host string, wrapper string, main string"
     parts = pages.filter("html is not null").mapInArrow(partial, "host string, wrapper string")
     parts = parts.withColumn("share", F.pmod(F.xxhash64("wrapper"), F.lit(64)))
-    return parts.groupBy("host", "share").applyInPandas(merge, kind).groupBy("host").applyInPandas(merge, kind)
+    return parts.groupBy("host", "share").applyInArrow(merge, kind).groupBy("host").applyInArrow(merge, kind)
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", into: str = "text") -> DataFrame:
