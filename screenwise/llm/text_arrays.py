@@ -7,6 +7,7 @@ polynomial, so the cost is a few array passes however many words there are.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,15 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iter
         stop = max(row + 1, int(np.searchsorted(ends, begin + max_bytes, side="right")))
         yield batch.slice(row, stop - row)
         row = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what a finished batch has freed: Python workers outlive their tasks, and others need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
