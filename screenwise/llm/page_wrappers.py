@@ -9,7 +9,8 @@ are then merged in two steps, so a popular host's pages never meet in one task.
 
 The wrapper shows which element holds the host's own writing. From there every
 block is taken but those in menus, headers, footers, sidebars, notices,
-adverts, forms, scripts, styles and reader comments. Character references are
+adverts, forms, scripts, styles and reader comments; only elements inside the
+article's own count for that, not those around it. Character references are
 decoded, white space within a block becomes one space, and blocks are joined
 by an empty line.
 
@@ -56,6 +57,9 @@ ASIDE_WORDS = set(
     "breadcrumb breadcrumbs sidebar footer cookie cookies consent notice notices alert popup modal overlay newsletter subscribe "
     "signup login share sharing social related recommended comment comments respond reply replies disqus widget widgets pagination "
     "pager toolbar".split())
+#: Of these words, the ones that name writing of its own, so that an article element inside is not the page's.
+OTHER_WRITING = set("advertisement advertisements sponsor sponsored promo promotion related recommended comment comments respond "
+                    "reply replies disqus cookie cookies consent".split())
 #: These frame a page, but title an article when they lie inside it.
 HEADS = {"header", "masthead", "banner"}
 
@@ -184,30 +188,76 @@ class Wrapper:
         return Wrapper(self.pages + other.pages, folded([*out, *a[i:], *b[j:]]))
 
     def main_element(self) -> str:
-        """Path of the element that holds the article: a marked one, else the smallest that keeps most of the text."""
+        """Path of the element that holds the article: a marked one, else the smallest that keeps most of the text.
+
+        What is set aside counts for nothing, unless it encloses the article itself, as a form around the whole page does.
+        """
+        frame = ""
+        while True:
+            held, total = self._held(frame)
+            for tag in ("+article", "+"):
+                marked = {p: c for p, c in held.items() if p.rpartition("/")[2].startswith(tag) and c * 4 >= total}
+                if marked:
+                    return max(marked, key=lambda p: (marked[p], -len(p)))
+            inner = self._frame(frame, total)
+            if inner is None:
+                break
+            frame = inner
+        path = frame
+        while True:
+            inner = [p for p in held if p.rpartition("/")[0] == path and p != path and held[p] * 10 >= total * 7
+                     and re.match(r"(html|body|div|section|td|tr|table|tbody|center)\b", p.rpartition("/")[2])]
+            if not inner or not total:
+                return path
+            path = max(inner, key=held.get)
+
+    def _held(self, frame: str) -> tuple[dict[str, int], int]:
+        """Text share of every element from ``frame`` on, without what is set aside below it, and their sum."""
         held: dict[str, int] = defaultdict(int)
-        total = 0
+        total, depth = 0, frame.count("/") + 1 if frame else 0
         for node in self.nodes:
             names = node.path.split("/")
-            if any(n[:1] == "-" for n in names):
+            if not within(node.path, frame) or any(n[:1] == "-" for n in names[depth:]):
                 continue
-            inside = next((k for k, n in enumerate(names) if n[:1] == "+"), len(names))
-            if any(n[:1] == "^" for n in names[:inside]):
+            inside = next((k for k, n in enumerate(names) if k >= depth and n[:1] == "+"), len(names))
+            if any(n[:1] == "^" for n in names[depth:inside]):
                 continue
             total += node.share
-            for k in range(len(names) + 1):
+            for k in range(depth, len(names) + 1):
                 held["/".join(names[:k])] += node.share
-        for tag in ("+article", "+"):
-            marked = {p: c for p, c in held.items() if p.rpartition("/")[2].startswith(tag) and c * 4 >= total}
-            if marked:
-                return max(marked, key=lambda p: (marked[p], -len(p)))
-        path = ""
-        while True:
-            inner = [p for p in held if p.rpartition("/")[0] == path and p != path and held[p] * 10 >= total * 7
-                     and re.match(r"(html|body|div|section|td|tr|table|tbody|center)\b", p.rpartition("/")[2])]
-            if not inner or not total:
-                return path
-            path = max(inner, key=held.get)
+        return held, total
+
+    def _frame(self, frame: str, total: int) -> str | None:
+        """The outermost set-aside element below ``frame`` that encloses the article, if one does.
+
+        It has an article element with more text than ``total``, the text outside such elements, or four times as
+        much text that varies from page to page.
+        """
+        marked: dict[str, int] = defaultdict(int)
+        varying: dict[str, int] = defaultdict(int)
+        depth = frame.count("/") + 1 if frame else 0
+        for node in self.nodes:
+            names = node.path.split("/")
+            first = next((k for k, n in enumerate(names) if k >= depth and n[:1] == "-"), None)
+            if first is None or not within(node.path, frame):
+                continue
+            outer = "/".join(names[:first + 1])
+            article = next((k for k, n in enumerate(names) if k > first and n[:1] == "+"), None)
+            around = names[first:article]
+            if article is not None and names[article].startswith("+main"):
+                marked[outer] += node.share
+            elif any(n[:1] == "-" and not OTHER_WRITING.isdisjoint(n.split(".")[1:]) for n in around):
+                continue
+            elif article is not None:
+                marked[outer] += node.share
+            if re.match(r"-(form|div|section|td|tr|table|tbody|center|fieldset)\b", names[first]) and (node.text is None or node.pages == 1):
+                varying[outer] += node.share
+        found = [(c, p) for p, c in marked.items() if c > total] or [(c, p) for p, c in varying.items() if c > total * 4]
+        return max(found)[1] if found else None
+
+
+def within(path: str, element: str) -> bool:
+    return element == "" or path == element or path.startswith(element + "/")
 
 
 def joined(a: Node, b: Node) -> Node:
@@ -227,7 +277,6 @@ def folded(nodes: list[Node]) -> list[Node]:
 def main_text(page: str, main: str | None) -> str:
     """The page's blocks inside the main element, without what is set aside there."""
     found = list(blocks(page))
-    within = lambda path, element: element == "" or path == element or path.startswith(element + "/")
     if main is None or not any(within(path, main) for path, _, _ in found):
         main = Wrapper.of_page(page).main_element()
     element = main.rpartition("/")[2]

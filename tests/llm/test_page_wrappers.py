@@ -57,5 +57,28 @@ def test_merging_partial_wrappers_finds_the_same_element(order):
     assert left.merged(right).main_element() == "html/body/div.content/div.post"
 
 
+@pytest.mark.parametrize("page", [
+    '<form id="aspnetForm"><div id="header">Site</div><nav><p>Menu</p></nav><div class="post"><h1>Title {i}</h1><p>{fill}{i}</p></div>'
+    '<div class="footer"><p>(c)</p></div></form>',
+    '<form><main><h1>Title {i}</h1><p>{fill}{i}</p><form><p>Name</p></form></main><footer>(c)</footer></form>',
+    '<p>Skip</p><div class="content-sidebar-wrap"><main class="content"><h1>Title {i}</h1><p>{fill}{i}</p></main><aside>Recent</aside></div>',
+    '<form><div class="content-sidebar-wrap"><article><h1>Title {i}</h1><p>{fill}{i}</p></article><div class="sidebar">Recent</div></div></form>',
+])
+@pytest.mark.parametrize("pages", [1, 4])
+def test_set_aside_elements_around_the_article(page, pages):
+    texts = [f"<html><body>{page.format(i=i, fill=FILL)}</body></html>" for i in range(pages)]
+    wrapper = page_wrappers.Wrapper()
+    for text in texts:
+        wrapper = wrapper.merged(page_wrappers.Wrapper.of_page(text))
+    for i, text in enumerate(texts):
+        assert page_wrappers.main_text(text, wrapper.main_element()).split("\n\n") == [f"Title {i}", f"{FILL}{i}"]
+
+
+def test_comments_and_notices_are_not_the_article():
+    page = f"<body><div class=post><p>Short</p></div><section class=comments><article><p>{FILL * 9}</p></article></section></body>"
+    assert page_wrappers.main_text(page, None) == "Short"
+    assert page_wrappers.main_text(f"<body><div class=cookie-notice><p>{FILL}</p></div></body>", None) == ""
+
+
 def test_empty_table(spark):
     assert page_wrappers.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
