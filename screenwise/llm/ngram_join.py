@@ -140,7 +140,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bands, rows = band_plan(threshold, recall, hashes)
     signed = materialize(signatures(docs, id_col, text_col, n, bands, rows))
     classes = signed.filter("class is not null").groupBy("class").agg(
-        F.min(F.struct("id", "mark", "bands")).alias("first"), F.count("*").alias("copies"))
+        F.min(F.when(F.col("id").isNotNull(), F.struct("id", "mark", "bands"))).alias("first"), F.count("*").alias("copies"))
     classes = materialize(classes.select("class", "first.*", "copies"))
 
     # Buckets of two or more classes. Of buckets with the same members, the first band's does the work of all.

@@ -61,6 +61,14 @@ def test_one_of_each_group_stays(spark, texts):
     assert kept.filter("doc_id is null").count() == 1 and kept.columns == docs.columns
 
 
+def test_a_copy_without_an_id_hides_no_links(spark, texts):
+    near = texts[1] + " end"
+    docs = spark.createDataFrame([(None, texts[1]), *[(i, texts[1]) for i in range(5, 9)], (3, near)], "doc_id long, text string")
+    rows = ngram_join.join_similar(docs).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in rows} == {i: (3, 5) for i in (None, 3, 5, 6, 7, 8)}
+    assert {r["doc_id"] for r in ngram_join.keep_first(docs).collect()} == {None, 3}
+
+
 def test_empty_table(spark):
     assert ngram_join.join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
