@@ -1,12 +1,14 @@
 """Find credentials in texts: known formats, and strings too random to be language.
 
 Three patterns give the base spans. Beyond them, every long unbroken string is
-put through a battery of tests on its symbols, in the alphabet its characters
-imply (digits, one letter case or both):
+put through a battery of tests on its symbols, in the encoding its characters
+imply (digits, hexadecimal, letters of one case, or base 32 to 64):
 
-- chi-squared: are symbols more evenly spread than in language?
-- runs: do digits, small and capital letters alternate more often?
-- serial correlation: does a symbol say less about the next one?
+- chi-squared: are symbols more evenly spread than in ordinary text of that encoding?
+- runs: do digits, small and capital letters alternate more often? Letters of
+  one case have no such classes; there, do vowels and consonants alternate less?
+- serial correlation: does a symbol say less about the next one? Letters of
+  one case are also asked how many of their pairs are common in language.
 
 Each test gives a standard score against ordinary text; their combined tail
 probability says how often ordinary text looks as random. Which strings count
@@ -36,6 +38,15 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 SYMBOLS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 #: Ordinary text: share of equal symbol pairs, of steps to another character class, and lag-1 correlation.
 EQUAL_PAIRS, CLASS_STEPS, CORRELATION = 0.06, 0.15, 0.4
+#: Equal pairs where there are few symbols: ordinary numbers repeat some digits.
+EQUAL_DIGITS, EQUAL_HEX = 0.18, 0.11
+#: Ordinary words: share of steps between vowel and consonant, and of neighbours that are a common pair.
+VOWEL_STEPS, COMMON_STEPS = 0.58, 0.5
+VOWELS = "aeiouy"
+COMMON_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce "
+    "li ch ll be ma si om ur ei ie un ge sc la qu el os ue ai ta us do ad ac ca tr pr ec so no lo mi ss di il et em ol na rt ow ck "
+    "ui um ov br fo mp az og ke wh pe po pa").split()
 #: Shortest string of each length class.
 LENGTHS = (20, 28, 40, 64)
 #: Scores are counted in tenths, up to a top one that ordinary text never reaches.
@@ -69,25 +80,49 @@ def _total(values: Column) -> Column:
 
 def randomness(string: Column) -> Column:
     """Combined standard score of the battery: 0 for ordinary text, higher for more random strings."""
-    codes = F.transform(F.split(F.regexp_replace(string, "[^A-Za-z0-9]", ""), ""), lambda c: F.instr(F.lit(SYMBOLS), c).cast("double"))
-    given = F.transform(F.array(codes), lambda c: F.struct(c.alias("codes"), F.size(c).alias("n"), (_total(c) / F.size(c)).alias("mean")))
+    plain = F.regexp_replace(string, "[^A-Za-z0-9]", "")
+    codes = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(SYMBOLS), c).cast("double"))
+    encoding = F.when(plain.rlike("^[0-9]*$"), "digits").when(plain.rlike("^([a-z]*|[A-Z]*)$"), "letters").when(
+        plain.rlike("^([0-9a-f]*|[0-9A-F]*)$"), "hex").otherwise("mixed")
+    given = F.transform(F.array(F.struct(codes.alias("codes"), encoding.alias("encoding"))), lambda s: F.struct(
+        s["codes"].alias("codes"), s["encoding"].alias("encoding"), F.size(s["codes"]).alias("n"),
+        (_total(s["codes"]) / F.size(s["codes"])).alias("mean")))
 
     def kind(code: Column) -> Column:
         return F.when(code <= 10, 0).when(code <= 36, 1).otherwise(2)
 
+    def letter(code: Column) -> Column:
+        return ((code - 11) % 26).cast("int")
+
+    def vowel(code: Column) -> Column:
+        return letter(code).isin([ord(v) - 97 for v in VOWELS])
+
+    def common(a: Column, b: Column) -> Column:
+        return (letter(a) * 26 + letter(b)).isin([(ord(p[0]) - 97) * 26 + ord(p[1]) - 97 for p in COMMON_PAIRS])
+
     def score(s: Column) -> Column:
         n = s["n"]
         counts = F.transform(F.sequence(F.lit(1), F.lit(len(SYMBOLS))), lambda k: F.size(F.filter(s["codes"], lambda c: c == k)))
         equal = _total(F.transform(counts, lambda c: c * (c - 1) / 2))
-        expected = n * (n - 1) / 2 * EQUAL_PAIRS
+        share = F.when(s["encoding"] == "digits", EQUAL_DIGITS).when(s["encoding"] == "hex", EQUAL_HEX).otherwise(EQUAL_PAIRS)
+        expected = n * (n - 1) / 2 * share
         spread = (expected - equal) / F.sqrt(1.5 * expected)
         ahead, after = F.slice(s["codes"], 1, n - 1), F.slice(s["codes"], 2, n - 1)
-        steps = _total(F.zip_with(ahead, after, lambda a, b: (kind(a) != kind(b)).cast("double")))
-        runs = (steps - CLASS_STEPS * (n - 1)) / F.sqrt(CLASS_STEPS * (1 - CLASS_STEPS) * (n - 1))
+
+        def above(test, ordinary: float) -> Column:
+            """Standard score of the steps that pass a test, where ordinary text has this share of them."""
+            steps = _total(F.zip_with(ahead, after, lambda a, b: test(a, b).cast("double")))
+            return (steps - ordinary * (n - 1)) / F.sqrt(ordinary * (1 - ordinary) * (n - 1))
+
         around = _total(F.transform(s["codes"], lambda c: (c - s["mean"]) * (c - s["mean"])))
         together = _total(F.zip_with(ahead, after, lambda a, b: (a - s["mean"]) * (b - s["mean"])))
-        serial = F.when(around > 0, (CORRELATION - together / around) * F.sqrt(n)).otherwise(-F.sqrt(n))
-        return F.when(n >= 3, (spread + runs + serial) / math.sqrt(3)).otherwise(0.0)
+        correlation = F.when(s["encoding"] == "letters", 0.0).otherwise(CORRELATION)
+        serial = F.when(around > 0, (correlation - together / around) * F.sqrt(n)).otherwise(-F.sqrt(n))
+        words = above(lambda a, b: vowel(a) != vowel(b), VOWEL_STEPS) + above(common, COMMON_STEPS)
+        tested = F.when(s["encoding"] == "digits", (spread + serial) / math.sqrt(2)).when(
+            s["encoding"] == "letters", (spread + serial - words) / math.sqrt(4)).otherwise(
+            (spread + serial + above(lambda a, b: kind(a) != kind(b), CLASS_STEPS)) / math.sqrt(3))
+        return F.when(n >= 3, tested).otherwise(0.0)
 
     return F.element_at(F.transform(given, score), 1)
 
