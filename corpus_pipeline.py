@@ -16,8 +16,14 @@ from screenwise.llm import byte_bpe, jobs, language_id, mixing, ngram_join, secr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that read like none of the languages the corpus is labelled with."""
-    judged = language_id.identify(docs, *language_id.fit(docs), into=("_lang", "_score", "_excess", "_rejected"))
+    """Drop documents that read like none of the languages the corpus is labelled with.
+
+    Without labels to learn from, every document that has letters stays.
+    """
+    models, limits = language_id.fit(docs)
+    if not models:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.identify(docs, models, limits, into=("_lang", "_score", "_excess", "_rejected"))
     return judged.filter("not _rejected").select(docs.columns)
 
 

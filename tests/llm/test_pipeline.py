@@ -28,6 +28,12 @@ def test_stages(spark, tmp_path):
     assert "ids" in docs.columns and docs.filter("n_tokens = 0").count() == 0
 
 
+def test_documents_without_labels_stay(spark, tmp_path):
+    rows = [(1, "an ordinary text", None), (2, "漢字", None), (3, "123 - 456", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
