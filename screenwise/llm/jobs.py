@@ -6,14 +6,17 @@ reduces the operator's output (texts, token ids, spans) to a report per row.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenwise.context import materialize
 from screenwise.llm import (
-    byte_bpe, language_id, markov_lm, mixing, ngram_join, page_wrappers, partition_search, quantized_dedup, secret_scan,
-    toxicity)
+    byte_bpe, language_id, markov_lm, mixing, ngram_join, page_wrappers, partition_search, phrases, quantized_dedup, secret_scan,
+    toxicity, vector_codes)
+from screenwise.operators.joins import broadcast_if_small
 
 #: Labelled documents that the toxicity classifier learns from, at most about.
 LABELLED_ROWS = 20_000
@@ -87,6 +90,23 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return partition_search.search(table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every embedding, how far it lies from it, how far those of its label do, and a digest of the codebooks."""
+    vectors = table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = materialize(vector_codes.encode(vectors, books))
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(broadcast_if_small(labels), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def mine_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    found = phrases.collocations(table(spark, base_dir, "documents").select("text", "lang"))
+    return found.select(F.col("group").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
 def mix_corpus_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted, and its source's target."""
     return mixing.plan_mix(table(spark, base_dir, "documents")).select(
