@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from screenwise.context import materialize
 from screenwise.llm import (
-    byte_bpe, language_id, markov_lm, mixing, ngram_join, page_wrappers, partition_search, phrases, quantized_dedup, secret_scan,
-    toxicity, vector_codes)
+    byte_bpe, language_id, markov_lm, mixing, ngram_join, page_wrappers, partition_search, personal_data, phrases, quantized_dedup,
+    secret_scan, toxicity, vector_codes)
 from screenwise.operators.joins import broadcast_if_small
 
 #: Labelled documents that the toxicity classifier learns from, at most about.
@@ -42,6 +42,16 @@ def scan_corpus_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
                         secret_scan.spans_text(F.col("spans")).alias("spans"))
 
 
+def scan_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the kinds that need no context, a digest of their spans, and all spans."""
+    found = personal_data.find_personal_data(table(spark, base_dir, "documents").select("doc_id", "text"))
+    kinds = [k.name for k in personal_data.KINDS[:4]]
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(kinds)]
+    base = F.filter("spans", lambda s: s["kind"] < len(kinds))
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(base), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
 def link_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, and how many documents it links to."""
     return ngram_join.join_similar(table(spark, base_dir, "documents"))
