@@ -22,6 +22,7 @@ table gives no phrases; other columns are ignored.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -94,16 +95,12 @@ class Automaton:
         at = [0]
         for cut in cuts:
             at.append(bisect_left(range(len(self.paths)), cut, lo=at[-1], key=self.path))
-        mark = np.zeros(len(self.symbols) + 1, np.int32)
         for number, (begin, end) in enumerate(zip(at, [*at[1:], len(self.paths)])):
             if begin < end:
-                paths = self.paths[begin:end]
-                mark[:] = 0
-                mark[paths] = 1
-                mark[0] = 0
-                used = np.flatnonzero(mark)
-                mark[used] = np.arange(1, len(used) + 1)
-                yield number, Automaton(self.symbols.take(pa.array(used - 1)), mark[paths], self.weights[begin:end])
+                used, paths = np.unique(self.paths[begin:end], return_inverse=True)
+                if used[0]:
+                    used, paths = np.append(0, used), paths + 1
+                yield number, Automaton(self.symbols.take(pa.array(used[1:] - 1)), paths.reshape(end - begin, -1), self.weights[begin:end])
 
     def packed(self) -> dict[str, bytes]:
         """Each path as the number of states it shares with the one before it, and the arcs it adds."""
@@ -111,14 +108,16 @@ class Automaton:
         place = np.arange(self.paths.shape[1])
         arcs = self.paths[(place >= same[:, None]) & (place < length[:, None])]
         text, ends = text_bytes(self.symbols)
-        return {"text": text.tobytes(), "sizes": np.diff(ends).astype(np.uint32).tobytes(), "steps": (same * 16 + length).astype(np.uint8).tobytes(),
-                "arcs": arcs.astype(np.min_scalar_type(len(self.symbols))).tobytes(),
-                "weights": self.weights.astype(np.min_scalar_type(self.weights.max())).tobytes()}
+        columns = {"text": text, "sizes": np.diff(ends).astype(np.uint32), "steps": (same * 16 + length).astype(np.uint8),
+                   "arcs": arcs.astype(np.min_scalar_type(len(self.symbols))),
+                   "weights": self.weights.astype(np.min_scalar_type(self.weights.max()))}
+        return {name: zlib.compress(values.tobytes(), 1) for name, values in columns.items()}
 
     @classmethod
     def united(cls, parts: pa.Table, depth: int) -> Automaton:
         """The union of packed automata."""
-        rows = parts.select(["text", "sizes", "steps", "arcs", "weights"]).to_pylist()
+        rows = [{name: zlib.decompress(values) for name, values in row.items()}
+                for row in parts.select(["text", "sizes", "steps", "arcs", "weights"]).to_pylist()]
         sizes = [np.frombuffer(r["sizes"], np.uint32) for r in rows]
         ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes), dtype=np.int64)])
         symbols = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [
