@@ -129,14 +129,20 @@ def _verified(threshold: float, n: int):
     return run
 
 
-def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8,
-                 recall: float = 0.9999, hashes: int = 128, block: int = 256) -> DataFrame:
+def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
     """One row per document: ``(id_col, class_id, n_links, copy_of)``.
 
     ``n_links`` counts the other documents at or above the threshold, copies
     included. ``class_id`` is the smallest id that links lead to, and
-    ``copy_of`` the smallest id with the same n-gram set.
+    ``copy_of`` the smallest id with the same n-gram set. ``rules`` are those
+    of ``linked``.
     """
+    return linked(docs, id_col, text_col, **rules).select(F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "n_links", "copy_of")
+
+
+def linked(docs: DataFrame, id_col: str, text_col: str, n: int = 5, threshold: float = 0.8, recall: float = 0.9999, hashes: int = 128,
+           block: int = 256) -> DataFrame:
+    """``(id, mark, first, n_links, copy_of)`` per document; ``first`` is the id and text hash of its group's first document."""
     bands, rows = band_plan(threshold, recall, hashes)
     signed = materialize(signatures(docs, id_col, text_col, n, bands, rows))
     classes = signed.filter("class is not null").groupBy("class").agg(
@@ -164,29 +170,33 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # Name every connected group of classes by its smallest document id.
     groups = connected_components(found.select(F.col("class").alias("a"), F.col("root").alias("b")))
-    groups = groups.withColumnRenamed("node", "class").join(classes.select("class", "id"), "class")
-    names = groups.groupBy("root").agg(F.min("id").alias("class_id"))
+    groups = groups.withColumnRenamed("node", "class").join(classes.select("class", "id", "mark"), "class")
+    names = groups.groupBy("root").agg(F.min(F.struct("id", "mark")).alias("first"))
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
-    linked = groups.select("class", "root").join(names, "root").join(links, "class").select("class", "class_id", "links")
-    known = classes.select("class", "id", "copies").join(linked, "class", "left").filter("copies > 1 or links > 0").select(
-        "class", F.coalesce("class_id", "id").alias("class_id"), F.col("id").alias("copy_of"),
+    named = groups.select("class", "root").join(names, "root").join(links, "class").select("class", "first", "links")
+    known = classes.select("class", "id", "mark", "copies").join(named, "class", "left").filter("copies > 1 or links > 0").select(
+        "class", F.coalesce("first", F.struct("id", "mark")).alias("first"), F.col("id").alias("copy_of"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return signed.select("id", "class").join(broadcast_if_small(materialize(known)), "class", "left").select(
-        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("copy_of", "id").alias("copy_of"))
+    # A class of which no document has an id names nothing.
+    first = F.when(F.col("first.id").isNotNull(), F.col("first")).otherwise(F.struct("id", "mark"))
+    return signed.select("id", "mark", "class").join(broadcast_if_small(materialize(known)), "class", "left").select(
+        "id", "mark", first.alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("copy_of", "id").alias("copy_of"))
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
     """The rows of ``docs`` without near copies: of every group, the row with the smallest id stays.
 
-    Rows without an id stay. Of rows that repeat an id, one stays.
+    Rows without an id stay. Where an id repeats with different texts, each text
+    is judged on its own; of rows that repeat both, one stays.
     """
-    linked = materialize(join_similar(docs, id_col, text_col, **rules).select(id_col, "class_id"))
-    gone = linked.filter(F.col(id_col) != F.col("class_id")).select(id_col)
-    kept = docs.join(broadcast_if_small(gone), id_col, "left_anti").select(docs.columns)
-    repeated = materialize(linked.filter(F.col(id_col) == F.col("class_id")).groupBy(id_col).count().filter("count > 1").select(id_col))
+    found = materialize(linked(docs, id_col, text_col, **rules).filter("id is not null").select(
+        "id", "mark", ((F.col("id") == F.col("first.id")) & (F.col("mark") == F.col("first.mark"))).alias("stays")))
+    gone = found.filter("not stays").select("id", "mark").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
+    kept = rows.join(broadcast_if_small(gone), ["id", "mark"], "left_anti")
+    repeated = materialize(found.filter("stays").groupBy("id", "mark").count().filter("count > 1").select("id", "mark"))
     if repeated.isEmpty():
-        return kept
+        return kept.select("row.*")
     repeated = broadcast_if_small(repeated)
-    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
+    once = kept.join(repeated, ["id", "mark"], "left_semi").dropDuplicates(["id", "mark"])
+    return kept.join(repeated, ["id", "mark"], "left_anti").unionByName(once.select(kept.columns)).select("row.*")

@@ -123,6 +123,8 @@ def _best(nearest: int, width: int):
         if not len(asking) or not len(filed):
             return None
         ids, vectors = group.column("id").to_numpy(), matrix(group.column("vector"), width)
+        # Repeated rows ask, and are found, once.
+        asking, filed = (some[np.unique(ids[some], return_index=True)[1]] for some in (asking, filed))
         size, length = group.column("size").to_numpy(), np.sqrt((vectors * vectors).sum(1))
         out = []
         for some in np.array_split(asking, -(-len(asking) // 512)):

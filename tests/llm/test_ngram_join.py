@@ -69,6 +69,13 @@ def test_a_copy_without_an_id_hides_no_links(spark, texts):
     assert {r["doc_id"] for r in ngram_join.keep_first(docs).collect()} == {None, 3}
 
 
+def test_an_id_with_two_texts_loses_none(spark, texts):
+    """Only true copies go where ids repeat: each text of an id is judged on its own."""
+    rows = [(5, texts[0]), (5, texts[1]), (7, texts[2]), (7, texts[0] + " end"), (7, texts[2]), (8, None), (8, "")]
+    kept = ngram_join.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted([rows[0], rows[1], rows[2], rows[5], rows[6]], key=str)
+
+
 def test_empty_table(spark):
     assert ngram_join.join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -45,6 +45,7 @@ def test_links_equal_all_pairs(spark, vectors, block):
 def test_nearest_neighbours(spark, vectors):
     x, _ = vectors
     table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)] + ODD[:5], SCHEMA)
+    table = table.unionByName(table.filter("vec_id < 50"))  # repeated rows change nothing
     rows = partition_search.search(table, F.col("vec_id") % 20 == 0, block=100).collect()
     found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in rows}
     unit, hits = x / np.linalg.norm(x, axis=1, keepdims=True), 0
