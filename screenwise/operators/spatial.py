@@ -123,49 +123,46 @@ def catchment_pairs(
 ) -> DataFrame:
     """(facility, cell) pairs within ``radius_m``; else the one cell containing the facility.
 
-    Bucket widths are per layer: at least the radius (in degrees, widened in
-    longitude for the most poleward facility) and at least half a cell, so
-    the containing cell is always among the 3 x 3 neighbouring buckets.
+    The globe is cut into rows of equal height, and each row into buckets as
+    wide as the search circle and half a cell need to be at its latitude. So a
+    facility finds its cells in 3 x 3 buckets; those of a row close in a ring,
+    and a row near a pole is one bucket.
     """
-    spark = facilities.sparkSession
-    r_lat = radius_m / (EARTH_RADIUS_M * math.pi / 180.0)
-    max_abs_lat = facilities.agg(F.max(F.abs("lat")).alias("m")).first()["m"]
-    if max_abs_lat is None:
-        return spark.createDataFrame([], "site_code bigint, tile_id bigint, pixel int, layer string, value double, distance_m double")
-    # the search box may reach beyond the facility's own latitude
-    cos_lat = max(math.cos(math.radians(min(89.0, max_abs_lat + 2 * r_lat + 1.0))), 1e-6)
-    layer_sizes = [(layer, max(r_lat / cos_lat, dx / 2, dy / 2), max(r_lat, dx / 2, dy / 2)) for layer, (dx, dy) in sorted(sizes.items())]
-    size_table = spark.createDataFrame(layer_sizes, "layer string, b_lon double, b_lat double")
-    bucketed_cells = cells.join(F.broadcast(size_table), "layer").select(
-        "*",
-        F.floor(F.col("lon") / F.col("b_lon")).cast("bigint").alias("bx"),
-        F.floor(F.col("lat") / F.col("b_lat")).cast("bigint").alias("by"),
-    ).drop("b_lon", "b_lat")
-    offsets = F.array(*[F.struct(F.lit(i).alias("ox"), F.lit(j).alias("oy")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    layer_array = F.array(*[
-        F.struct(F.lit(l).alias("layer"), F.lit(bl).alias("b_lon"), F.lit(bt).alias("b_lat")) for l, bl, bt in layer_sizes
-    ])
-    fac = facilities.select(F.col("site_code"), F.col("lon").alias("f_lon"), F.col("lat").alias("f_lat"))
-    fac_layers = fac.select("*", F.explode(layer_array).alias("L")).select(
-        "site_code", "f_lon", "f_lat", "L.layer", "L.b_lon", "L.b_lat"
-    )
-    probes = fac_layers.select(
-        "site_code", "f_lon", "f_lat", "layer",
-        F.explode(offsets).alias("o"),
-        F.floor(F.col("f_lon") / F.col("b_lon")).cast("bigint").alias("fbx"),
-        F.floor(F.col("f_lat") / F.col("b_lat")).cast("bigint").alias("fby"),
-    ).select(
-        "site_code", "f_lon", "f_lat", "layer",
-        (F.col("fbx") + F.col("o.ox")).alias("bx"),
-        (F.col("fby") + F.col("o.oy")).alias("by"),
-    )
+    r_lat = math.degrees(radius_m / EARTH_RADIUS_M)
+    layers = [(layer, max(r_lat, dy / 2), dx / 2) for layer, (dx, dy) in sorted(sizes.items())]
+    layer_table = facilities.sparkSession.createDataFrame(layers, "layer string, height double, half_width double")
+    per_layer = [F.struct(F.lit(layer).alias("layer"), F.lit(h).alias("height"), F.lit(w).alias("half_width")) for layer, h, w in layers]
+    every_layer = F.array(*per_layer).cast("array<struct<layer:string,height:double,half_width:double>>")
+
+    def row(lat: Column) -> Column:
+        return F.floor(lat / F.col("height")).cast("bigint")
+
+    def buckets(row: Column) -> Column:
+        """Number of buckets in a row, by the circle around the most poleward facility that may look into it."""
+        lat = (F.greatest(F.abs(row), F.abs(row + 1)) + 1) * F.col("height")
+        reach = F.degrees(F.asin(F.least(F.lit(1.0), F.sin(F.radians(F.lit(r_lat))) / F.cos(F.radians(lat)))))
+        return F.when(lat + r_lat < 89.9, F.floor(360 / (F.greatest(reach, F.col("half_width")) * 1.000001))).otherwise(1).cast("bigint")
+
+    def bucket(lon: Column, n: Column) -> Column:
+        return F.least(F.floor(F.pmod(lon + 180, F.lit(360.0)) / 360 * n).cast("bigint"), n - 1)
+
+    bucketed_cells = cells.join(F.broadcast(layer_table), "layer").withColumn("by", row(F.col("lat"))).withColumn(
+        "bx", bucket(F.col("lon"), buckets(F.col("by")))).drop("height", "half_width")
+    around = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+    probes = facilities.select("site_code", F.col("lon").alias("f_lon"), F.col("lat").alias("f_lat"), F.inline(every_layer))
+    probes = probes.withColumn("by", F.explode(F.transform(around, lambda k: row(F.col("f_lat")) + k))).withColumn("n", buckets(F.col("by")))
+    probes = probes.withColumn("bx", F.explode(F.array_distinct(F.transform(
+        around, lambda k: F.pmod(bucket(F.col("f_lon"), F.col("n")) + k, F.col("n")))))).drop("height", "half_width", "n")
     cand = bucketed_cells.join(broadcast_if_small(probes), ["layer", "bx", "by"], "inner")
+
+    def spans_lon(lon: Column) -> Column:
+        return (lon >= F.col("lon") - F.col("dx") / 2) & (lon < F.col("lon") + F.col("dx") / 2)
+
     dist = haversine_m(F.col("f_lon"), F.col("f_lat"), F.col("lon"), F.col("lat"))
     cand = cand.withColumn("distance_m", dist).withColumns(
         {
             "_within": F.col("distance_m") <= F.lit(radius_m),
-            "_contains": (F.col("f_lon") >= F.col("lon") - F.col("dx") / 2)
-            & (F.col("f_lon") < F.col("lon") + F.col("dx") / 2)
+            "_contains": (spans_lon(F.col("f_lon")) | spans_lon(F.col("f_lon") - 360) | spans_lon(F.col("f_lon") + 360))
             & (F.col("f_lat") > F.col("lat") - F.col("dy") / 2)
             & (F.col("f_lat") <= F.col("lat") + F.col("dy") / 2),
         }

@@ -29,20 +29,39 @@ def _cells():
     return rows
 
 
-def test_radius_pairs_match_brute_force(spark):
-    fac = spark.createDataFrame(FACILITIES, "site_code long, lon double, lat double")
-    cells = _cells()
+def _pairs(spark, facilities, cells):
+    fac = spark.createDataFrame(facilities, "site_code long, lon double, lat double")
     cdf = spark.createDataFrame(cells, "layer string, tile_id long, pixel int, lon double, lat double, dx double, dy double, value double")
-    got = {(r["site_code"], r["layer"], r["pixel"]) for r in G.catchment_pairs(fac, cdf, G.cell_sizes(cdf)).collect()}
+    rows = G.catchment_pairs(fac, cdf, G.cell_sizes(cdf)).collect()
+    got = {(r["site_code"], r["layer"], r["pixel"]) for r in rows}
+    assert len(got) == len(rows)
+    return got
+
+
+def _brute_force(facilities, cells):
     want = set()
-    for sc, flon, flat in FACILITIES:
-        for layer in ("pop", "poverty"):
+    for sc, flon, flat in facilities:
+        for layer in {c[0] for c in cells}:
             inside = [c for c in cells if c[0] == layer and _hav(flon, flat, c[3], c[4]) <= G.CATCHMENT_RADIUS_M]
             if not inside:
-                inside = [c for c in cells if c[0] == layer and c[3] - c[5] / 2 <= flon < c[3] + c[5] / 2
+                inside = [c for c in cells if c[0] == layer and any(c[3] - c[5] / 2 <= flon + turn < c[3] + c[5] / 2 for turn in (-360, 0, 360))
                           and c[4] - c[6] / 2 < flat <= c[4] + c[6] / 2]
             want |= {(sc, layer, c[2]) for c in inside}
-    assert got == want
+    return want
+
+
+def test_radius_pairs_match_brute_force(spark):
+    assert _pairs(spark, FACILITIES, _cells()) == _brute_force(FACILITIES, _cells())
+
+
+def test_radius_pairs_near_a_pole_and_across_the_date_line(spark):
+    facilities = [(1, 179.995, 10.0), (2, -179.99, 10.01), (3, 40.0, 89.97), (4, -140.0, 89.99), (5, 179.9, -84.0), (6, 20.0, 0.0), (7, 180.0, 70.0)]
+    places = [(lon, lat) for lat in (10.0, 10.015, 70.0, 70.01, -84.0, -84.01, 0.01) for lon in (179.9, 179.97, 179.99, -180.0, -179.99, -179.96, -179.8, 20.0, 20.02)]
+    places += [(float(lon), lat) for lat in (89.95, 89.98, 89.995) for lon in range(-180, 180, 15)]
+    cells = [("pop", 1, i, lon, lat, 0.01, 0.01, 1.0) for i, (lon, lat) in enumerate(places)] + [("coarse", 1, 999, -179.9, 10.0, 0.4, 0.4, 1.0)]
+    want = _brute_force(facilities, cells)
+    assert len(want) > 60 and {(1, "coarse", 999), (2, "coarse", 999)} <= want
+    assert _pairs(spark, facilities, cells) == want
 
 
 def test_nearest_site_matches_brute_force(spark):
