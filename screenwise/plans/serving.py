@@ -13,7 +13,6 @@ from screenwise.operators.joins import broadcast_if_small
 from screenwise.operators.recodes import recode_request_fields as _recode_fields
 from screenwise.plans.inputs import ensemble, table
 from screenwise.sources import prediction_log as plog
-from screenwise.sources.batch_folders import read_batches
 from screenwise.streaming.outcomes import outcome_stream, read_outcomes
 from screenwise.streaming.requests import log_stream, score_stream
 
@@ -113,13 +112,13 @@ def stream_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "scored_requests")
     score_stream(spark, *_stream_inputs(spark, base_dir), out, run_folder(spark, "quarantined_requests"),
                  run_folder(spark, "scored_requests_checkpoint"))
-    return read_batches(spark, out, S.SCORED_REQUEST_SCHEMA)
+    return spark.read.schema(S.SCORED_REQUEST_SCHEMA).parquet(out)
 
 
-def run_prediction_log(spark: SparkSession, base_dir: str, log_path: str | None = None, checkpoint_path: str | None = None) -> str:
+def run_prediction_log(spark: SparkSession, base_dir: str, log_path: str | None = None) -> str:
     """Log the request stream into ``log_path`` (a new folder when omitted); returns the path."""
     log_path = log_path or run_folder(spark, "prediction_log")
-    log_stream(spark, *_stream_inputs(spark, base_dir), log_path, checkpoint_path or f"{log_path}_checkpoint")
+    log_stream(spark, *_stream_inputs(spark, base_dir), log_path)
     return log_path
 
 

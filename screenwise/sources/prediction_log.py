@@ -1,22 +1,21 @@
 """The prediction log: an append-only Parquet table of scored requests.
 
-The log is a folder that holds one folder per logged micro-batch (see
-:mod:`screenwise.sources.batch_folders`); folders named ``epoch=<n>``, the
-layout of older logs, are read as well. Rows are never updated in place:
-outcomes are appended to their own table and the current state is a
-last-write-wins view (:func:`apply_outcomes`). Creating the log and adding
-later columns only ever writes new, empty schema files, so existing rows are
-kept; old rows read the added columns as null.
+The log is a folder. ``appended`` in it is the table that the logging stream
+writes; Spark's file sink keeps account of its finished batches there. Folders
+named ``epoch=<n>`` hold the rows of older logs, and empty files that carry the
+schema. Rows are never updated in place: outcomes are appended to their own
+table and the current state is a last-write-wins view (:func:`apply_outcomes`).
+Creating the log and adding later columns only ever writes new, empty schema
+files, so existing rows are kept; old rows read the added columns as null.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenwise.sources.batch_folders import batch_paths, folders
-
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -45,28 +44,38 @@ LOG_SCHEMA = T.StructType(
 EPOCH = "epoch"
 
 
-def _paths(spark: SparkSession, path: str) -> list[str]:
-    return [f"{path}/{name}" for name in folders(spark, path) if name.startswith(f"{EPOCH}=")] + batch_paths(spark, path)
+def appended(path: str) -> str:
+    """Where the logging stream appends."""
+    return f"{path}/appended"
+
+
+def _found(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet files at ``path``, or None where there are none yet."""
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Columns of the log as its files hold them, or None when there is no log."""
-    paths = _paths(spark, path)
-    return spark.read.option("mergeSchema", True).parquet(*paths).schema if paths else None
+    held = _found(spark, f"{path}/{EPOCH}=*")
+    return held.schema if held is not None else None
 
 
 def ensure_log(spark: SparkSession, path: str, schema: T.StructType = LOG_SCHEMA) -> None:
     """Create the log if absent and add missing columns; a second call changes nothing."""
     have = stored_schema(spark, path)
-    if have is not None and set(schema.names) <= set(have.names):
-        return
-    old = [int(name.split("=")[1]) for name in folders(spark, path) if name.startswith(f"{EPOCH}=")]
-    carrier = min([0, *old]) - 1  # schema files live in negative epochs
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{path}/{EPOCH}={carrier}")
+    if have is None or not set(schema.names) <= set(have.names):
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/{EPOCH}=-1")
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType = LOG_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(*_paths(spark, path))
+    earlier, later = _found(spark, f"{path}/{EPOCH}=*", schema), _found(spark, appended(path), schema)
+    return earlier if later is None else earlier.unionByName(later)
 
 
 def schema_rows(spark: SparkSession, path: str) -> DataFrame:

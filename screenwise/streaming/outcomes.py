@@ -10,20 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenwise.streaming.requests import read_stream
+from screenwise.streaming.requests import append_available, read_stream
 
 
 def outcome_stream(spark: SparkSession, source: str, schema, table_path: str, checkpoint_path: str,
                    files_per_batch: int | None = None) -> None:
-    outcomes = read_stream(spark, source, schema, files_per_batch)
-    q = (
-        outcomes.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_path)
-        .option("path", table_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    append_available(read_stream(spark, source, schema, files_per_batch), table_path, checkpoint_path).awaitTermination()
 
 
 def read_outcomes(spark: SparkSession, table_path: str) -> DataFrame:

@@ -9,7 +9,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from screenwise.plans import serving
-from screenwise.sources import batch_folders
 from screenwise.sources import prediction_log as plog
 
 
@@ -36,15 +35,16 @@ def test_log_restart_adds_no_duplicates(spark, small_dir):
 
 
 def test_batch_replayed_after_a_crash_is_logged_once(spark, small_dir, tmp_path):
-    log_path, stopped = str(tmp_path / "log"), tmp_path / "stopped"
-    serving.run_prediction_log(spark, small_dir, log_path, str(tmp_path / "checkpoint"))
+    log_path, commits = str(tmp_path / "log"), tmp_path / "log" / "checkpoint" / "commits"
+    serving.run_prediction_log(spark, small_dir, log_path)
     first = plog.read_log(spark, log_path).count()
     # A stream that stopped after writing its last batch and before recording it has everything but that commit.
-    shutil.copytree(tmp_path / "checkpoint", stopped, ignore=lambda folder, names: [n for n in names if folder.endswith("commits")])
-    serving.run_prediction_log(spark, small_dir, log_path, str(stopped))
+    for name in os.listdir(commits):
+        os.remove(commits / name)
+    serving.run_prediction_log(spark, small_dir, log_path)
     log = plog.read_log(spark, log_path)
-    assert len([n for n in os.listdir(log_path) if n.startswith("batch=")]) == 2
-    assert first > 0 and log.count() == log.select("request_id").distinct().count() == first
+    assert os.listdir(commits) and first > 0
+    assert log.count() == log.select("request_id").distinct().count() == first
 
 
 def test_logging_into_an_older_log(spark, small_dir, tmp_path):
@@ -58,15 +58,15 @@ def test_logging_into_an_older_log(spark, small_dir, tmp_path):
     assert described == plog.LOG_SCHEMA.names
 
 
-def test_half_written_attempts_are_not_read(spark, tmp_path):
-    rows = spark.range(3)
-    batch_folders.write_batch(rows, str(tmp_path), "s", 0)
-    batch_folders.write_batch(rows, str(tmp_path), "s", 0)
-    batch_folders.write_batch(rows, str(tmp_path), "s", 1)
-    os.rename(tmp_path / "batch=s.0.0" / "_SUCCESS", tmp_path / "batch=s.0.0" / "_started")
-    chosen = [os.path.basename(p) for p in batch_folders.batch_paths(spark, str(tmp_path))]
-    assert sorted(chosen) == ["batch=s.0.1", "batch=s.1.0"]
-    assert batch_folders.read_batches(spark, str(tmp_path), "id long").count() == 6
+def test_files_of_an_unfinished_batch_are_not_read(spark, small_dir, tmp_path):
+    serving.run_prediction_log(spark, small_dir, str(tmp_path / "log"))
+    log = plog.read_log(spark, str(tmp_path / "log"))
+    first = log.count()
+    log.limit(5).write.mode("append").parquet(str(tmp_path / "other"))
+    for name in os.listdir(tmp_path / "other"):  # as a task leaves them whose batch never finished
+        if name.endswith(".parquet"):
+            shutil.copy(tmp_path / "other" / name, tmp_path / "log" / "appended" / name)
+    assert plog.read_log(spark, str(tmp_path / "log")).count() == first
 
 
 def test_ensure_log_keeps_rows_and_is_idempotent(spark):
