@@ -28,6 +28,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.llm.spans import bound, match_spans
+
 #: Kinds of spans in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -53,27 +55,6 @@ LENGTHS = (20, 28, 40, 64)
 BINS, TOP_SCORE = 10, 30
 
 
-def match_spans(text: Column, pattern: str, least_value: int = 0) -> Column:
-    """Spans of the leftmost non-overlapping matches as ``array<struct<start,end,match>>``.
-
-    With ``least_value``, only matches whose first group has that many characters.
-    """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(1 if least_value else 0))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), value.alias("value"))
-    none = F.lit([]).cast("array<struct<start:int,end:int,match:string>>")
-
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
-        keep = F.length(part["value"]) >= least_value
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, first, step)["spans"]).otherwise(none)
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
 
@@ -156,7 +137,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "spans", r
     def of_kind(spans: Column, kind: str) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")))
 
-    base = F.concat(of_kind(match_spans(text, ASSIGN, 12), "assign"), of_kind(match_spans(text, ACCESS), "access"),
+    assigned = F.filter(match_spans(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 1)) >= 12)
+    base = F.concat(of_kind(assigned, "assign"), of_kind(match_spans(text, ACCESS), "access"),
                     of_kind(match_spans(text, HEX), "hex"))
     with_base = docs.withColumn(into, F.array_sort(base))
     if not limits:
@@ -164,8 +146,11 @@ def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "spans", r
     per_class = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
     enough = lambda s: randomness(s["match"]) >= F.coalesce(F.element_at(per_class, length_class(s["match"])), F.lit(math.inf))
     known = F.col(f"`{into}`")
-    free = lambda s: ~F.exists(known, lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
-    random = F.filter(match_spans(text, CANDIDATE), lambda s: free(s) & enough(s))
+    # A string has all of a hexadecimal or access key in it or none, so only assignments are compared by their place.
+    plain = F.filter(match_spans(text, CANDIDATE), lambda s: ~s["match"].rlike(f"{HEX}|{ACCESS}"))
+    free = lambda s, assigned: ~F.exists(assigned, lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
+    random = bound(F.filter(known, lambda b: b["kind"] == KINDS.index("assign")),
+                   lambda assigned: F.filter(plain, lambda s: free(s, assigned) & enough(s)))
     return with_base.withColumn(into, F.array_sort(F.concat(known, of_kind(random, "random"))))
 
 
