@@ -32,12 +32,16 @@ def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_wrappers.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def count_kind(kind: int) -> Column:
+    """How many of a row's ``spans`` are of one kind."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def scan_corpus_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts per known format, a digest of their spans, and all spans."""
     found = secret_scan.find_secrets(table(spark, base_dir, "documents").select("doc_id", "text"))
     base = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(secret_scan.KINDS[:3])]
+    counts = [count_kind(k).alias(f"n_{kind}") for k, kind in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(base), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("spans")).alias("spans"))
 
@@ -46,7 +50,7 @@ def scan_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts of the kinds that need no context, a digest of their spans, and all spans."""
     found = personal_data.find_personal_data(table(spark, base_dir, "documents").select("doc_id", "text"))
     kinds = [k.name for k in personal_data.KINDS[:4]]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(kinds)]
+    counts = [count_kind(k).alias(f"n_{kind}") for k, kind in enumerate(kinds)]
     base = F.filter("spans", lambda s: s["kind"] < len(kinds))
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(base), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))

@@ -5,6 +5,7 @@ All personal data here is made up for the test.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenwise.llm import personal_data, spans
+from screenwise.llm.jobs import scan_personal_data as personal_data_report
 
 PICK = random.Random(8)
 PARTS = ["a@b.c", "@", ".", "-", " ", "  ", "+", "4111 1111 1111 1111", "4111111111111111", "1", "23", "0", "x", "é😀", "%x@y-z.org", "10.0.0.1",
@@ -61,6 +63,18 @@ def test_context_raises_the_score(spark):
     assert near[0]["score"] > alone[0]["score"] >= personal_data.ENOUGH
 
 
+def test_report(spark, small_dir):
+    """Counts and digest per document, on all documents of a folder."""
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    rows = personal_data_report(spark, small_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        known = base(texts[r["doc_id"]] or "")
+        assert [r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]] == [sum(k == kind for k, _, _ in known) for kind in range(4)]
+        listed = ",".join(f"{('email', 'ip', 'card', 'phone')[k]}:{start}:{end}" for k, start, end in known)
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest() and r["spans"].startswith(listed)
+
+
 def test_long_texts(spark):
     """Endless strings and many spans take about linear time."""
     texts = ["a" * 2_000_000, "1 " * 500_000, "1." * 500_000, "a@" + "b." * 500_000 + "c", "+1" * 500_000, "x@y.z " * 20_000]

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from screenwise.llm import phrases
+from screenwise.llm.jobs import mine_collocations
 
 PICK = random.Random(3)
 WORDS = ["the", "The", "a", "of", "new", "york", "times", "é", "naïve", "it's", "x\x01y", "😀", "-"]
@@ -55,5 +56,13 @@ def test_equals_a_plain_count(spark, monkeypatch, range_bytes, absorbed, top):
     assert len(wanted) > 40 and sorted(tuple(r) for r in rows) == wanted
 
 
+def test_report(spark, small_dir):
+    """The phrases of every language, on all documents of a folder."""
+    texts = [(r["lang"], r["text"]) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
+    found = mine_collocations(spark, small_dir)
+    assert dict(found.dtypes)["rank"] == "bigint" and found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+    assert sorted(tuple(r) for r in found.collect()) == plain(texts, 5, 100, 100, 2000)
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
