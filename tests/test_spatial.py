@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from screenwise.operators import spatial as G
 
 
@@ -64,6 +66,24 @@ def test_radius_pairs_near_a_pole_and_across_the_date_line(spark):
     assert _pairs(spark, facilities, cells) == want
 
 
+def test_statistics_of_candidates_equal_those_of_the_chosen_pairs(spark):
+    """Cells that only contain a facility count where none is within the radius, and candidates are summed without a window over them."""
+    fac = spark.createDataFrame(FACILITIES, "site_code long, lon double, lat double")
+    # Coarse cells: some facilities lie in one whose centre is too far away.
+    coarse = [("sti", 2, i * 20 + j, 34.0 + (i + 0.5) * 0.1, -1.0 + (j + 0.5) * 0.1, 0.1, 0.1, float(i + j)) for i in range(20) for j in range(20)]
+    cells = spark.createDataFrame(_cells() + coarse, "layer string, tile_id long, pixel int, lon double, lat double, dx double, dy double, value double")
+    stats = G.zonal_stats(fac, G.catchment_candidates(fac, cells, G.cell_sizes(cells)))
+    got = {(r["site_code"], r["layer"]): (r["value"], r["cells"]) for r in stats.collect()}
+    assert "Window" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    inside = _brute_force(FACILITIES, _cells() + coarse)
+    value = {(c[0], c[2]): c[7] for c in _cells() + coarse}
+    for site, *_ in FACILITIES:
+        for layer in ("pop", "poverty", "sti"):
+            own = [value[layer, pixel] for s, named, pixel in inside if (s, named) == (site, layer)]
+            want = sum(own) if layer == "pop" else sum(own) / len(own) if own else None
+            assert got[site, layer][1] == len(own) and got[site, layer][0] == (want if want is None else pytest.approx(want))
+
+
 def test_nearest_site_matches_brute_force(spark):
     fac = spark.createDataFrame(FACILITIES + FAR, "site_code long, lon double, lat double")
     sites = [(i, 34.0 + (i * 37 % 100) / 50.0, -1.0 + (i * 61 % 100) / 60.0, "bar", float(i), i % 7) for i in range(1, 80)]
