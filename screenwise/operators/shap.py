@@ -192,10 +192,14 @@ def bias(model: TreeEnsemble) -> float:
 
 # --- Spark plumbing ------------------------------------------------------------------
 
-def _per_tree_table(records: DataFrame, model: TreeEnsemble, kind: str, key: str, keep_inputs: bool) -> DataFrame:
-    with_x = model.with_inputs(records)
+def _coded(records: DataFrame, model: TreeEnsemble, kind: str, key: str, keep_inputs: bool) -> DataFrame:
+    """One row per record, with its code in every tree."""
     inputs = list(model.input_columns().keys()) if keep_inputs else []
-    return with_x.select(key, *inputs, F.posexplode(model.trees_frame_columns(kind)).alias("tree_idx", "code"))
+    return model.with_inputs(records).select(key, *inputs, model.trees_frame_columns(kind).alias("codes"))
+
+
+def _per_tree(coded: DataFrame) -> DataFrame:
+    return coded.select(*[c for c in coded.columns if c != "codes"], F.posexplode("codes").alias("tree_idx", "code"))
 
 
 def _wide(per_tree: DataFrame, table: DataFrame, model: TreeEnsemble, key: str, keep_inputs: bool) -> DataFrame:
@@ -220,9 +224,9 @@ def _long(sums: DataFrame, model: TreeEnsemble, key: str, name: str, bias_value:
 
 def shap_wide(records: DataFrame, model: TreeEnsemble, key: str = "record_id", keep_inputs: bool = False) -> DataFrame:
     # The path signatures feed both the distinct-path table and the join back;
-    # they are computed once and checkpointed.
-    per_tree = materialize(_per_tree_table(records, model, "signature", key, keep_inputs))
-    distinct = per_tree.select("tree_idx", "code").distinct()
+    # they are computed once and checkpointed, as one row per record.
+    coded = materialize(_coded(records, model, "signature", key, keep_inputs))
+    distinct = _per_tree(coded.select("codes")).distinct()
     roots = model.roots
 
     def explain(batches):
@@ -234,7 +238,7 @@ def shap_wide(records: DataFrame, model: TreeEnsemble, key: str = "record_id", k
             yield pd.DataFrame({"tree_idx": pdf["tree_idx"], "code": pdf["code"], "phi": values})
 
     table = materialize(distinct.mapInPandas(explain, "tree_idx int, code string, phi array<double>"))
-    return _wide(per_tree, table, model, key, keep_inputs)
+    return _wide(_per_tree(coded), table, model, key, keep_inputs)
 
 
 def shap_values(records: DataFrame, model: TreeEnsemble, key: str = "record_id") -> DataFrame:
@@ -270,7 +274,7 @@ def path_contribution_table(model: TreeEnsemble) -> list[tuple[int, int, list[fl
 
 def path_contributions(records: DataFrame, model: TreeEnsemble, key: str = "record_id") -> DataFrame:
     """Approximate contributions along each record's decision paths: ``key, feature, contribution, bias``."""
-    per_tree = _per_tree_table(records, model, "terminal", key, False)
+    per_tree = _per_tree(_coded(records, model, "terminal", key, False))
     spark = records.sparkSession
     table = spark.createDataFrame(path_contribution_table(model), "tree_idx int, code bigint, phi array<double>")
     return _long(_wide(per_tree, table, model, key, False), model, key, "contribution", bias(model))

@@ -112,3 +112,17 @@ def test_path_contributions_add_up(spark, nodes):
     margins = {r["record_id"]: r["margin"] for r in model.score(df).collect()}
     for r in sums.collect():
         assert math.isclose(r["total"], margins[r["record_id"]], abs_tol=1e-9)
+
+
+def test_records_are_stored_once_and_not_per_tree(spark, monkeypatch):
+    stored, materialize = [], H.materialize
+
+    def counted(df):
+        out = materialize(df)
+        stored.append((set(out.columns), out.count()))
+        return out
+
+    monkeypatch.setattr(H, "materialize", counted)
+    records = spark.range(50).select(F.col("id").alias("record_id"), *[(F.col("id") % 9 * k).cast("double").alias(c) for k, c in enumerate(("parity", "months", "age"), 1)])
+    assert H.shap_wide(records, _model(), keep_inputs=True).count() == 50
+    assert [rows for columns, rows in stored if "record_id" in columns] == [50]
