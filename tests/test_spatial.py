@@ -92,3 +92,27 @@ def test_nearest_site_matches_brute_force(spark):
     for sc, flon, flat in FACILITIES + FAR:
         best = min(sites, key=lambda s: ((s[1] - flon) ** 2 + (s[2] - flat) ** 2, s[0]))
         assert got[sc] == best[0]
+
+
+def test_statistics_from_tiles_equal_those_of_all_pairs(spark):
+    """Fine, coarse, cut-off and missing cells, a pole, the date line and a facility that no tile reaches."""
+    def tile(i, layer, west, north, step, width, pixels):
+        return i, layer, west, north, step, step, width, -1.0, [float(p * 37 % 101 - (p % 5 == 0) * (p * 37 % 101 + 1)) for p in range(pixels)]
+
+    tiles = [tile(1, "pop", 34.3, 0.0, 0.004, 200, 25_000), tile(2, "pop", 34.3, -0.5, 0.004, 200, 8_150), tile(3, "sti", 33.0, 1.0, 0.3, 10, 60),
+             tile(4, "pop", 179.9, 10.1, 0.01, 20, 400), tile(5, "poverty", -180.0, 90.0, 0.5, 720, 1_440), tile(6, "births", -180.0, 89.999, 0.01, 900, 9_000)]
+    tiles[2][-1][7] = math.nan
+    tiles[0][-1][:3] = [math.inf] * 3
+    places = FACILITIES + FAR + [(7, -179.995, 10.0), (8, 40.0, 89.97), (9, 34.301, -0.001), (10, -179.0, 89.95), (11, 34.9, -0.5)]
+    fac = spark.createDataFrame(places, "site_code long, lon double, lat double")
+    tdf = spark.createDataFrame(tiles, "tile_id long, layer string, west double, north double, dx double, dy double, width int, nodata double, pixels array<double>")
+    cells = G.grid_cells(tdf)
+    want = {(r["site_code"], r["layer"]): r for r in G.zonal_stats(fac, G.catchment_pairs(fac, cells, G.cell_sizes(cells))).collect()}
+    stats = G.catchment_stats(fac, tdf)
+    got = {(r["site_code"], r["layer"]): r for r in stats.collect()}
+    assert got.keys() == want.keys() and sum(r["cells"] > 0 for r in want.values()) > 10 and want[9, "pop"]["value"] == math.inf
+    for key, row in want.items():
+        assert (got[key]["stat"], got[key]["cells"]) == (row["stat"], row["cells"]), key
+        assert got[key]["value"] == (None if row["value"] is None else pytest.approx(row["value"])), key
+    # A tile gives each facility a few totals, however many cells are near.
+    assert G.tile_totals(fac, tdf).filter("site_code = 1 and layer = 'pop'").count() <= 6 < want[1, "pop"]["cells"]
