@@ -9,122 +9,114 @@ computed exactly by the polynomial TreeSHAP recursion (Lundberg et al.,
 2018), generalised to ordered multi-way children.
 
 A record's explanation in one tree depends only on which child it would enter
-at each inner node: its *signature*. Signatures are computed by CASE
-expressions in the JVM; TreeSHAP runs in Python only once per distinct
-(tree, signature) pair - a table that grows with the variety of inputs, not
-with the number of records - and the per-record sums are a join plus one
-aggregate.
+at each inner node. So the tasks that hold the records explain each such
+combination once for many records, all of them side by side in arrays. No
+record is copied per tree or moved between tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from screenwise.context import materialize
 from screenwise.operators.joins import broadcast_if_small
-from screenwise.operators.trees import FIRST_DIGIT, Node, TreeEnsemble, _preorder
+from screenwise.operators.trees import Node, TreeEnsemble, _preorder
+
+#: Records that a task explains together.
+RECORDS_AT_ONCE = 50_000
 
 
 # --- TreeSHAP path algebra ---------------------------------------------------------
 
+# A path element holds a feature, the share of the cover that goes on when the
+# feature is unknown, and per record whether it goes on when the feature is
+# known (1 or 0) and the weight of the subsets that have as many features.
+
 def _extend(path, pz, po, pi):
-    path = [list(e) for e in path]
     depth = len(path)
-    path.append([pi, pz, po, 1.0 if depth == 0 else 0.0])
+    weights = [e[3] for e in path] + [np.full(len(po), 1.0 if depth == 0 else 0.0)]
     for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = pz * path[i][3] * (depth - i) / (depth + 1)
-    return path
+        weights[i + 1] = weights[i + 1] + po * weights[i] * ((i + 1) / (depth + 1))
+        weights[i] = weights[i] * (pz * (depth - i) / (depth + 1))
+    return [(*e[:3], w) for e, w in zip([*path, (pi, pz, po)], weights)]
 
 
-def _unwind(path, index):
+def _unwound(path, index):
+    """Weights of the path without one of its elements."""
     depth = len(path) - 1
-    z, o = path[index][1], path[index][2]
-    out = [list(e) for e in path]
-    nxt = out[depth][3]
+    z, known = path[index][1], path[index][2] != 0
+    out, nxt = [None] * depth, path[depth][3]
     for i in range(depth - 1, -1, -1):
-        if o != 0:
-            tmp = out[i][3]
-            out[i][3] = nxt * (depth + 1) / ((i + 1) * o)
-            nxt = tmp - out[i][3] * z * (depth - i) / (depth + 1)
-        else:
-            out[i][3] = out[i][3] * (depth + 1) / (z * (depth - i))
-    for i in range(index, depth):
-        out[i][0:3] = out[i + 1][0:3]
-    out.pop()
+        out[i] = nxt * ((depth + 1) / (i + 1))
+        if z:
+            out[i] = np.where(known, out[i], path[i][3] * ((depth + 1) / (z * (depth - i))))
+        nxt = path[i][3] - out[i] * (z * (depth - i) / (depth + 1))
     return out
 
 
-def _unwound_sum(path, index):
-    depth = len(path) - 1
-    z, o = path[index][1], path[index][2]
-    nxt = path[depth][3]
-    total = 0.0
-    if o != 0:
-        for i in range(depth - 1, -1, -1):
-            tmp = nxt / ((i + 1) * o)
-            total += tmp
-            nxt = path[i][3] - tmp * z * (depth - i)
-    else:
-        for i in range(depth - 1, -1, -1):
-            total += path[i][3] / (z * (depth - i))
-    return total * (depth + 1)
-
-
-def tree_shap(model: TreeEnsemble, root: Node, hot: dict[int, int]) -> np.ndarray:
-    """Shapley values of one tree for a record whose entered child at each inner
-    node is ``hot[node_id]`` (1-based; 0 when no child holds)."""
-    if any(len(model.tested(n)) > 1 for n in inner_nodes(root)):
-        return joint_shap(model, root, hot)
-    phi = np.zeros(len(model.features))
+def _unwind(path, index):
+    return [(*e[:3], w) for e, w in zip(path[:index] + path[index + 1:], _unwound(path, index))]
 
-    def leaf(value, path):
-        for i in range(1, len(path)):
-            d = path[i][0]
-            if d is None:
-                continue
-            w = _unwound_sum(path, i)
-            phi[d] += w * (path[i][2] - path[i][1]) * value
 
-    def recurse(node: Node, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
-        if not node.children:
-            leaf(node.score, path)
+def tree_shap(model: TreeEnsemble, root: Node, hot: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Shapley values of one tree, per feature number, for records whose entered
+    child at each inner node is in ``hot[node_id]`` (1-based; 0 when no child holds)."""
+    count = len(hot[root.node_id]) if root.children else 0
+    if any(len(model.tested(n)) > 1 for n in inner_nodes(root)):
+        phi = np.array([joint_shap(model, root, {n: int(h[k]) for n, h in hot.items()}) for k in range(count)]).reshape(count, -1)
+        return dict(enumerate(phi.T))
+    phi = {f: np.zeros(count) for n in inner_nodes(root) for f in model.tested(n)}
+
+    def leaf(value, path, rows):
+        for i, (d, z, o, _) in enumerate(path):
+            if d is not None:
+                phi[d][rows] += sum(_unwound(path, i)) * (o - z) * value
+
+    def follow(node, score, path, rows, kept):
+        """Go on with the records that are ``kept``, to a child or to the end of their way."""
+        if not kept.any():
             return
-        tested, h = model.tested(node), hot[node.node_id]
+        if not kept.all():
+            path, rows = [(d, z, o[kept], w[kept]) for d, z, o, w in path], rows[kept]
+        if node is None or not node.children:
+            leaf(score if node is None else node.score, path, rows)
+        else:
+            recurse(node, path, rows)
+
+    def recurse(node, path, rows):
+        tested, h = model.tested(node), hot[node.node_id][rows]
         if not tested:
-            if h:
-                recurse(node.children[h - 1], path, 1.0, 1.0, None)
-            else:
-                leaf(node.score, path)
+            for i, child in enumerate([None, *node.children]):
+                follow(child, node.score, path, rows, h == i)
             return
-        d = tested[0]
-        iz, io = 1.0, 1.0
-        for k in range(1, len(path)):
-            if path[k][0] == d:
-                iz, io = path[k][1], path[k][2]
+        d, iz, io = tested[0], 1.0, np.ones(len(rows))
+        for k, element in enumerate(path):
+            if element[0] == d:
+                iz, io = element[1:3]
                 path = _unwind(path, k)
                 break
-        for child, share, entered in branches(node, h):
-            if entered or share > 0:
-                step = iz * share, io if entered else 0.0, d
-                if child is None:
-                    leaf(node.score, _extend(path, *step))
-                else:
-                    recurse(child, path, *step)
-
-    recurse(root, [], 1.0, 1.0, None)
+        for i, (child, share) in enumerate(branches(node), start=1):
+            entered = h == (0 if child is None else i)
+            z, o = iz * share, io * entered
+            # Records that come here neither with the feature nor without it have no part in what follows.
+            follow(child, node.score, _extend(path, z, o, d), rows, (o > 0) | (z > 0))
+
+    if count:
+        recurse(root, _extend([], 1.0, np.ones(count), None), np.arange(count))
     return phi
 
 
-def branches(node: Node, hot: int) -> list[tuple[Node | None, float, bool]]:
-    """Ways on from a node: each child and stopping there (None), with its share of the cover and whether the record takes it."""
+def branches(node: Node) -> list[tuple[Node | None, float]]:
+    """Ways on from a node: each child and stopping there (None), with its share of the cover."""
     shares = [c.cover / node.cover if node.cover else 0.0 for c in node.children]
-    ways = [(c, share, i == hot) for i, (c, share) in enumerate(zip(node.children, shares), start=1)]
-    return [*ways, (None, 1.0 - sum(shares), hot == 0)]
+    return [*zip(node.children, shares), (None, 1.0 - sum(shares))]
 
 
 def joint_shap(model: TreeEnsemble, root: Node, hot: dict[int, int]) -> np.ndarray:
@@ -147,7 +139,8 @@ def joint_shap(model: TreeEnsemble, root: Node, hot: dict[int, int]) -> np.ndarr
             leaf(node.score, terms)
             return
         tested = frozenset(model.tested(node))
-        for child, share, entered in branches(node, hot[node.node_id]):
+        for i, (child, share) in enumerate(branches(node), start=1):
+            entered = hot[node.node_id] == (0 if child is None else i)
             if not tested:
                 share = float(entered)
             if not entered and not share:
@@ -175,15 +168,43 @@ def expected_value(model: TreeEnsemble, node: Node) -> float:
     if not model.tested(node):
         always = next((c for c in node.children if c.op == "true"), None)
         return node.score if always is None else expected_value(model, always)
-    return sum(share * (node.score if child is None else expected_value(model, child)) for child, share, _ in branches(node, 0))
+    return sum(share * (node.score if child is None else expected_value(model, child)) for child, share in branches(node))
 
 
 def inner_nodes(root: Node) -> list[Node]:
     return [n for n in _preorder(root) if n.children]
 
 
-def decode_signature(root: Node, signature: str) -> dict[int, int]:
-    return {n.node_id: ord(ch) - FIRST_DIGIT for n, ch in zip(inner_nodes(root), signature)}
+def entered_children(model: TreeEnsemble, root: Node, inputs: list[np.ndarray]) -> dict[int, np.ndarray]:
+    """Per inner node the 1-based number of the child that each record would enter, 0 for none; missing inputs are NaN."""
+    hot = {}
+    for node in inner_nodes(root):
+        hot[node.node_id] = h = np.zeros(len(inputs[0]), np.int64)
+        for i, child in reversed([*enumerate(node.children, start=1)]):
+            if child.op == "true":
+                h[:] = i
+            elif model.compares_known_input(child):
+                x = inputs[model.feature_index[child.feature]]
+                h[x < child.value if child.op == "lessThan" else x >= child.value] = i
+    return hot
+
+
+def explained(model: TreeEnsemble, inputs: list[np.ndarray]) -> np.ndarray:
+    """Shapley values of the whole ensemble, one row per feature and one column per record."""
+    phi = np.zeros((len(model.features), len(inputs[0])))
+    for root in model.roots:
+        hot, code, codes = entered_children(model, root, inputs), np.zeros(phi.shape[1], np.int64), 1
+        for node in inner_nodes(root):
+            if codes > 2 ** 62 // (len(node.children) + 1):
+                code, known = pd.factorize(code)
+                codes = len(known)
+            code, codes = code * (len(node.children) + 1) + hot[node.node_id], codes * (len(node.children) + 1)
+        code, known = pd.factorize(code)
+        example = np.zeros(len(known), np.int64)
+        example[code] = np.arange(len(code))
+        for f, values in tree_shap(model, root, {n: h[example] for n, h in hot.items()}).items():
+            phi[f] += values[code]
+    return phi
 
 
 def bias(model: TreeEnsemble) -> float:
@@ -192,26 +213,6 @@ def bias(model: TreeEnsemble) -> float:
 
 # --- Spark plumbing ------------------------------------------------------------------
 
-def _coded(records: DataFrame, model: TreeEnsemble, kind: str, key: str, keep_inputs: bool) -> DataFrame:
-    """One row per record, with its code in every tree."""
-    inputs = list(model.input_columns().keys()) if keep_inputs else []
-    return model.with_inputs(records).select(key, *inputs, model.trees_frame_columns(kind).alias("codes"))
-
-
-def _per_tree(coded: DataFrame) -> DataFrame:
-    return coded.select(*[c for c in coded.columns if c != "codes"], F.posexplode("codes").alias("tree_idx", "code"))
-
-
-def _wide(per_tree: DataFrame, table: DataFrame, model: TreeEnsemble, key: str, keep_inputs: bool) -> DataFrame:
-    """Per record: ``_p0.._pN`` summed over trees (and the ``_f`` inputs when kept)."""
-    joined = per_tree.join(broadcast_if_small(table), ["tree_idx", "code"], "inner")
-    n = len(model.features)
-    aggs = [F.sum(F.col("phi")[j]).alias(f"_p{j}") for j in range(n)]
-    if keep_inputs:
-        aggs += [F.first(c).alias(c) for c in model.input_columns().keys()]
-    return joined.groupBy(key).agg(*aggs)
-
-
 def _long(sums: DataFrame, model: TreeEnsemble, key: str, name: str, bias_value: float) -> DataFrame:
     pairs = F.array(*[
         F.struct(F.lit(f.feature).alias("feature"), F.col(f"_p{j}").alias(name))
@@ -222,23 +223,34 @@ def _long(sums: DataFrame, model: TreeEnsemble, key: str, name: str, bias_value:
     )
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for batch in batches:
+        held, rows = [*held, batch], rows + batch.num_rows
+        if rows >= RECORDS_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def shap_wide(records: DataFrame, model: TreeEnsemble, key: str = "record_id", keep_inputs: bool = False) -> DataFrame:
-    # The path signatures feed both the distinct-path table and the join back;
-    # they are computed once and checkpointed, as one row per record.
-    coded = materialize(_coded(records, model, "signature", key, keep_inputs))
-    distinct = _per_tree(coded.select("codes")).distinct()
-    roots = model.roots
+    """Per record the Shapley values ``_p0.._pN`` (and the ``_f`` inputs when kept), stored for any number of passes."""
+    inputs = list(model.input_columns())
+    rows = model.with_inputs(records).select(key, *inputs)
+    kept = [key, *(inputs if keep_inputs else [])]
+    names = [f"_p{j}" for j in range(len(inputs))]
 
-    def explain(batches):
-        for pdf in batches:
-            values = [
-                tree_shap(model, roots[int(t)], decode_signature(roots[int(t)], s)).tolist()
-                for t, s in zip(pdf["tree_idx"], pdf["code"])
-            ]
-            yield pd.DataFrame({"tree_idx": pdf["tree_idx"], "code": pdf["code"], "phi": values})
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _gathered(batches):
+            phi = explained(model, [part.column(c).to_numpy() for c in inputs])
+            out = part.select(kept)
+            for name, values in zip(names, phi):
+                out = out.append_column(name, pa.array(values))
+            yield from out.combine_chunks().to_batches()
 
-    table = materialize(distinct.mapInPandas(explain, "tree_idx int, code string, phi array<double>"))
-    return _wide(_per_tree(coded), table, model, key, keep_inputs)
+    schema = T.StructType([*[rows.schema[c] for c in kept], *[T.StructField(name, T.DoubleType()) for name in names]])
+    return materialize(rows.mapInArrow(explain, schema))
 
 
 def shap_values(records: DataFrame, model: TreeEnsemble, key: str = "record_id") -> DataFrame:
@@ -274,10 +286,12 @@ def path_contribution_table(model: TreeEnsemble) -> list[tuple[int, int, list[fl
 
 def path_contributions(records: DataFrame, model: TreeEnsemble, key: str = "record_id") -> DataFrame:
     """Approximate contributions along each record's decision paths: ``key, feature, contribution, bias``."""
-    per_tree = _per_tree(_coded(records, model, "terminal", key, False))
+    ends = model.with_inputs(records).select(key, F.posexplode(model.terminal_nodes()).alias("tree_idx", "code"))
     spark = records.sparkSession
     table = spark.createDataFrame(path_contribution_table(model), "tree_idx int, code bigint, phi array<double>")
-    return _long(_wide(per_tree, table, model, key, False), model, key, "contribution", bias(model))
+    joined = ends.join(broadcast_if_small(table), ["tree_idx", "code"], "inner")
+    sums = joined.groupBy(key).agg(*[F.sum(F.col("phi")[j]).alias(f"_p{j}") for j in range(len(model.features))])
+    return _long(sums, model, key, "contribution", bias(model))
 
 
 def importance(shap: DataFrame) -> DataFrame:

@@ -160,21 +160,6 @@ class TreeEnsemble:
     def terminal_node_sql(self, root: Node) -> str:
         return self._case(root, "node_id")
 
-    def hot_children_sql(self, root: Node) -> str:
-        """Signature of a row within one tree: for each inner node (pre-order),
-        the 1-based index of the child the row would enter, 0 for none."""
-        parts = []
-        for node in _preorder(root):
-            if not node.children:
-                continue
-            branches = " ".join(
-                f"WHEN {self._predicate(c)} THEN '{_digit(i)}'" for i, c in enumerate(node.children, 1)
-            )
-            parts.append(f"CASE {branches} ELSE '{_digit(0)}' END")
-        if not parts:
-            return "''"
-        return "concat(" + ", ".join(parts) + ")"
-
     def margin_column(self) -> Column:
         """Sum of tree outputs over a frame that carries the ``_f`` inputs.
 
@@ -198,13 +183,9 @@ class TreeEnsemble:
             out = out.drop(*self.input_columns().keys())
         return out
 
-    def trees_frame_columns(self, kind: str) -> Column:
-        """Array of per-tree values: ``terminal`` node ids or ``signature`` strings."""
-        if kind == "terminal":
-            return F.array(*[F.expr(self.terminal_node_sql(r)).cast("bigint") for r in self.roots])
-        if kind == "signature":
-            return F.array(*[F.expr(self.hot_children_sql(r)) for r in self.roots])
-        raise ValueError(kind)
+    def terminal_nodes(self) -> Column:
+        """Array of the node ids at which a row ends, one per tree."""
+        return F.array(*[F.expr(self.terminal_node_sql(r)).cast("bigint") for r in self.roots])
 
 
 def leaf_value(node: Node, leaf: str) -> str:
@@ -217,14 +198,6 @@ def _preorder(node: Node):
         yield from _preorder(c)
 
 
-#: Child numbers are written as single characters from here on, which leaves room for over 50,000 children.
-FIRST_DIGIT = 0x100
-
-
-def _digit(i: int) -> str:
-    return chr(FIRST_DIGIT + i)
-
-
 def _double(v: float) -> str:
     text = repr(float(v))
     if text in ("inf", "-inf", "nan"):

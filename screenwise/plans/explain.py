@@ -38,7 +38,7 @@ def summary_table(spark: SparkSession, base_dir: str, n: int = SUMMARY_TOP) -> D
     model = ensemble(spark, base_dir)
     if not 1 <= n <= len(model.features):
         raise ValueError(f"n must be within 1..{len(model.features)}, got {n}")
-    wide = materialize(H.shap_wide(clean(spark, base_dir), model, keep_inputs=True))
+    wide = H.shap_wide(clean(spark, base_dir), model, keep_inputs=True)
     idx = {f.feature: j for j, f in enumerate(model.features)}
     long = wide.select("record_id", F.explode(F.array(*[
         F.struct(F.lit(f.feature).alias("feature"), F.col(f"_p{j}").alias("shap"),

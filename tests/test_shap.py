@@ -126,3 +126,24 @@ def test_records_are_stored_once_and_not_per_tree(spark, monkeypatch):
     records = spark.range(50).select(F.col("id").alias("record_id"), *[(F.col("id") % 9 * k).cast("double").alias(c) for k, c in enumerate(("parity", "months", "age"), 1)])
     assert H.shap_wide(records, _model(), keep_inputs=True).count() == 50
     assert [rows for columns, rows in stored if "record_id" in columns] == [50]
+
+
+def test_records_are_explained_where_they_are(spark, monkeypatch):
+    plans, materialize = [], H.materialize
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(H, "materialize", seen)
+    records = spark.range(50).select(F.col("id").alias("record_id"), *[(F.col("id") % 9 * k).cast("double").alias(c) for k, c in enumerate(("parity", "months", "age"), 1)])
+    plans.append(H.shap_wide(records, _model())._jdf.queryExecution().executedPlan().toString())
+    assert not any(word in plan for plan in plans for word in ("Exchange", "Join"))
+
+
+def test_branch_that_no_training_row_took(spark):
+    nodes = [*NODES[:3], (4, 0, 3, 0, "age", "lessThan", 20.0, 0.9, 0), (5, 0, 3, 1, "age", "greaterOrEqual", 20.0, 0.1, 40)]
+    df = spark.createDataFrame([(1, 15, 3, 1), (2, 40, 3, 1)], "record_id long, age int, months int, parity int")
+    got = {r["record_id"]: r["shap"] for r in H.shap_values(df, _model(nodes)).filter("feature = 'age'").collect()}
+    for rid, age in ((1, 15), (2, 40)):
+        assert math.isclose(got[rid], _shapley({"age": age, "months": 3, "parity": 1}, nodes)["age"], abs_tol=1e-9)
