@@ -82,3 +82,9 @@ def test_facility_components_are_computed_once(spark):
     records = spark.createDataFrame([(1, "A", "3")], "record_id long, facility_name string, site_code string")
     assert attach_components(records, comps.mapInArrow(counted, comps.schema)).first()["pc1"] == 3.0
     assert seen.value == 5
+
+
+def test_copies_are_gathered_once_for_all_columns(spark):
+    long = spark.createDataFrame([(1, 1, "a", "b", 1.0)], "record_id long, imputation int, strategy string, entry_point string, months_since_test double")
+    plans = [FT.pool_imputations(long, categorical=c)._jdf.queryExecution().optimizedPlan().toString() for c in (["strategy"], ["strategy", "entry_point"])]
+    assert plans[0].count("collect_list(") == plans[1].count("collect_list(") == 1
