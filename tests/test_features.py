@@ -88,3 +88,13 @@ def test_copies_are_gathered_once_for_all_columns(spark):
     long = spark.createDataFrame([(1, 1, "a", "b", 1.0)], "record_id long, imputation int, strategy string, entry_point string, months_since_test double")
     plans = [FT.pool_imputations(long, categorical=c)._jdf.queryExecution().optimizedPlan().toString() for c in (["strategy"], ["strategy", "entry_point"])]
     assert plans[0].count("collect_list(") == plans[1].count("collect_list(") == 1
+
+
+def test_only_picked_copies_are_read(spark, tmp_path):
+    rows = [(r, i, f"v{i}") for r in range(4) for i in range(1, 6)]
+    spark.createDataFrame(rows, "record_id long, imputation int, strategy string").write.partitionBy("imputation").parquet(f"{tmp_path}/long")
+    split = spark.createDataFrame([(r, "train" if r % 2 else "test") for r in range(4)], "record_id long, split string")
+    picked = FT.pick_imputation(spark.read.parquet(f"{tmp_path}/long").join(split, "record_id"))
+    assert sorted((r["record_id"], r["strategy"]) for r in picked.collect()) == [(0, "v2"), (1, "v1"), (2, "v2"), (3, "v1")]
+    filters = picked._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert " IN (1,2)" in filters
