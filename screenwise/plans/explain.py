@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenwise.context import materialize
 from screenwise.operators import shap as H
 from screenwise.plans.inputs import clean, ensemble
 
@@ -74,7 +73,7 @@ def shap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shap_dependence(spark: SparkSession, base_dir: str, bins: int = DEPENDENCE_BINS) -> DataFrame:
     """Mean contribution per equal-width bin of each top feature's raw value."""
-    rows = materialize(summary_table(spark, base_dir, SUMMARY_TOP).filter(F.col("raw").isNotNull()))
+    rows = summary_table(spark, base_dir, SUMMARY_TOP).filter(F.col("raw").isNotNull())
     rng = rows.groupBy("feature").agg(F.min("raw").alias("lo"), F.max("raw").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     binned = rows.join(F.broadcast(rng), "feature").withColumn(
